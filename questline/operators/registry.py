@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questline.operators.layout import rebalanced
 from questline.operators.upsert import read_table
 from questline.session import checkpoint_root
 
@@ -63,7 +64,7 @@ def merge_registry_table(
     merged = merge_registry(stored, batch, key, source_column)
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

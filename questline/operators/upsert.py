@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from questline import config
 from questline.config import MartSpec
 from questline.operators.dedupe import first_per_key
+from questline.operators.layout import rebalanced
 from questline.session import checkpoint_root
 
 KEY_BUCKET = "key_bucket"
@@ -52,7 +53,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -135,7 +136,7 @@ def rebuild_game(spark: SparkSession, path: str, mart_rows: DataFrame, spec: Mar
     if spec.partition_by[0] != "game_code":
         raise ValueError(f"{spec.name} is not partitioned by game first")
     rest = [c for c in spec.partition_by if c != "game_code"]
-    writer = rows.drop("game_code").write.mode("overwrite")
+    writer = rebalanced(rows.drop("game_code"), rest).write.mode("overwrite")
     if rest:
         writer = writer.partitionBy(*rest)
     writer.parquet(f"{path.rstrip('/')}/game_code={game_code}")

@@ -7,6 +7,12 @@ partition-overwriting, so a stopped run restarted for the same day, or a
 rerun of a finished day, leaves the same tables. Steps run in dependency
 order: landing, staging (mobile and web), registries and operational copies,
 then the marts, each refreshed over D-7..D from all history.
+
+``run_range`` catches up several days at once with the same result as running
+them one by one: registry touches of the range are reduced with the same
+first-known-day rule a day-by-day merge applies, later deliveries and exports
+replace earlier ones inside the batch, and the marts are refreshed over the
+range plus the seven days before it.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline import config
-from questline.operators.dedupe import first_per_key
+from questline.operators.layout import rebalanced
 from questline.operators.registry import merge_registry_table
 from questline.operators.upsert import in_refresh_window, keyed_upsert, read_table, refresh_mart, with_key_bucket
 from questline.functions import clean
@@ -38,8 +44,8 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _day(rows: DataFrame, column: str, day: date) -> DataFrame:
-    return rows.filter(F.col(column) == F.lit(day))
+def _days(rows: DataFrame, column: str, first: date, last: date) -> DataFrame:
+    return rows.filter(F.col(column).between(F.lit(first), F.lit(last)))
 
 
 def _runnable_games(games: DataFrame, platform: str) -> DataFrame:
@@ -47,38 +53,38 @@ def _runnable_games(games: DataFrame, platform: str) -> DataFrame:
     return games.join(valid.select("game_code"), "game_code", "left_semi")
 
 
-def land_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) -> None:
-    landing.land_raw_report(_day(tables.inapp_events, "export_date", day), wh.path("landing"), landing.IN_APP_EVENTS)
-    landing.land_raw_report(_day(tables.app_installs, "export_date", day), wh.path("landing"), landing.INSTALLS)
-    landing.copy_feed_days(tables.web_events, wh.path("feed"), [day])
-    landing.land_partner_reports(_day(tables.partner_reports, "delivery_date", day), wh.path("partner_landing"))
-    operational.incremental_ingest(spark, tables.login_log, wh.path("login_log"), ["LogID"], "LoginDate", day)
-    operational.incremental_ingest(spark, tables.topups, wh.path("topups"), ["TransID"], "TopupDate", day)
+def land_days(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
+    """Land the exports, feed days, deliveries and operational rows of [first, last]."""
+    landing.land_raw_report(_days(tables.inapp_events, "export_date", first, last), wh.path("landing"), landing.IN_APP_EVENTS)
+    landing.land_raw_report(_days(tables.app_installs, "export_date", first, last), wh.path("landing"), landing.INSTALLS)
+    landing.copy_feed_days(_days(tables.web_events, "dt", first, last), wh.path("feed"))
+    landing.land_partner_reports(_days(tables.partner_reports, "delivery_date", first, last), wh.path("partner_landing"))
+    end = last + timedelta(days=1)
+    operational.incremental_ingest(spark, tables.login_log, wh.path("login_log"), ["LogID"], "LoginDate", first, end)
+    operational.incremental_ingest(spark, tables.topups, wh.path("topups"), ["TransID"], "TopupDate", first, end)
 
 
-def stage_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) -> None:
+def stage_days(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
+    """Stage installs, merge both registries and upsert partner and cohort staging."""
     games = tables.games
     app_games = _runnable_games(games, "android").unionByName(_runnable_games(games, "ios")).distinct()
     web_games = _runnable_games(games, "web")
     inapp = landing.read_landed_kind(spark, wh.path("landing"), landing.IN_APP_EVENTS)
     installs = landing.read_landed_kind(spark, wh.path("landing"), landing.INSTALLS)
     if installs is not None:
-        day_installs = _day(installs, "export_date", day).join(app_games.select("game_code"), "game_code", "left_semi")
+        day_installs = _days(installs, "export_date", first, last).join(app_games.select("game_code"), "game_code", "left_semi")
         staged = mobile.mobile_installs(day_installs, tables.places)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        rebalanced(staged, ("game_code", "export_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "game_code", "export_date"
         ).parquet(wh.path("install_staging"))
     if inapp is not None:
-        day_events = _day(inapp, "export_date", day).join(app_games.select("game_code"), "game_code", "left_semi")
-        touches = mobile.registry_touches(day_events, tables.places)
-        order = [F.col("priority").asc(), F.col("event_time").asc_nulls_first()]
-        order += [F.col(c).asc_nulls_first() for c in mobile.REGISTRY_OUTPUT if c not in ("game_code", "user_id", "event_time")]
-        day_best = first_per_key(touches, ["game_code", "user_id"], order).select(*mobile.REGISTRY_OUTPUT)
+        day_events = _days(inapp, "export_date", first, last).join(app_games.select("game_code"), "game_code", "left_semi")
+        day_best = mobile.mobile_registrations(day_events, tables.places)
         merge_registry_table(spark, wh.path("registry"), day_best, ["game_code", "user_id"])
-    feed = _day(landing.read_feed_store(spark, wh.path("feed")), "dt", day)
+    feed = _days(landing.read_feed_store(spark, wh.path("feed")), "dt", first, last)
     web_best = web.web_registrations(feed, web_games)
     merge_registry_table(spark, wh.path("web_registry"), web_best, ["game_code", "user_id"])
-    delivered = _day(spark.read.parquet(wh.path("partner_landing")), "delivery_date", day)
+    delivered = _days(spark.read.parquet(wh.path("partner_landing")), "delivery_date", first, last)
     staged_reports = partner.partner_report_staging(delivered)
     keyed_upsert(
         spark,
@@ -87,7 +93,7 @@ def stage_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) ->
         config.MARTS["partners_by_date_report"].key,
         ("game_code", "report_date"),
     )
-    cohort_rows = partner.cohort_ingest(_day(tables.cohort_exports, "export_date", day))
+    cohort_rows = partner.cohort_ingest(_days(tables.cohort_exports, "export_date", first, last))
     keyed_upsert(spark, wh.path("cohort_staging"), cohort_rows, config.MARTS["COHORT_MKT"].key, ("game_code", "cohort_date"))
 
 
@@ -96,8 +102,8 @@ def _touched_dates(rows: DataFrame, column: str) -> list:
     return [r[0] for r in rows.select(F.to_date(column)).distinct().collect() if r[0] is not None]
 
 
-def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) -> None:
-    """Refresh every mart for day D from all stored history.
+def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, day: date) -> None:
+    """Refresh every mart for run date D (= ``day``) from all stored history.
 
     Dated marts upsert D-7..D plus any older date that D's load touched (late
     exports, re-exported cohort days). dim_user also refreshes players who
@@ -106,19 +112,20 @@ def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, day: date)
     """
     games = tables.games
     specs = config.MARTS
+    days = config.REFRESH_WINDOW_DAYS + (day - first).days
     logins = marts.fact_login(read_table(spark, wh.path("login_log")))
     topups = read_table(spark, wh.path("topups"))
     transactions = marts.fact_transaction(topups)
-    refresh_mart(spark, wh.path("fact_login"), logins, specs["fact_login"], day)
-    refresh_mart(spark, wh.path("fact_transaction"), transactions, specs["fact_transaction"], day)
-    refresh_mart(spark, wh.path("fact_vip_level"), marts.fact_vip_level(topups, games), specs["fact_vip_level"], day)
+    refresh_mart(spark, wh.path("fact_login"), logins, specs["fact_login"], day, days)
+    refresh_mart(spark, wh.path("fact_transaction"), transactions, specs["fact_transaction"], day, days)
+    refresh_mart(spark, wh.path("fact_vip_level"), marts.fact_vip_level(topups, games), specs["fact_vip_level"], day, days)
 
     registry = read_table(spark, wh.path("registry"))
     web_registry = read_table(spark, wh.path("web_registry"))
     web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
     users = marts.dim_user(logins, transactions, registry).filter(~F.col("game_code").isin(web_codes))
     users = users.unionByName(marts.dim_user_cross_platform(logins, transactions, registry, web_registry, games))
-    start = F.date_sub(F.lit(day), config.REFRESH_WINDOW_DAYS - 1)
+    start = F.date_sub(F.lit(day), days - 1)
     active = (
         logins.filter(F.col("login_date").between(start, F.lit(day)))
         .select("account_id", "game_code")
@@ -127,7 +134,7 @@ def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, day: date)
         )
         .distinct()
     )
-    refreshed = users.filter(in_refresh_window(F.col("regist_date"), day)).unionByName(
+    refreshed = users.filter(in_refresh_window(F.col("regist_date"), day, days)).unionByName(
         users.join(active, ["account_id", "game_code"], "left_semi")
     )
     user_spec = specs["dim_user"]
@@ -139,27 +146,28 @@ def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, day: date)
         marts.fact_device_cross_platform(devices, web_registry, games)
     )
     device_spec = specs["fact_device"]
-    with_key_bucket(all_devices, device_spec.key).checkpoint(eager=True).write.mode("overwrite").partitionBy(
+    devices_out = with_key_bucket(all_devices, device_spec.key).checkpoint(eager=True)
+    rebalanced(devices_out, device_spec.partition_by).write.mode("overwrite").partitionBy(
         *device_spec.partition_by
     ).parquet(wh.path("fact_device"))
 
-    late_installs = _touched_dates(_day(staged_installs, "export_date", day), "event_time")
+    late_installs = _touched_dates(_days(staged_installs, "export_date", first, day), "event_time")
     refresh_mart(
-        spark, wh.path("install"), marts.daily_installs(staged_installs), specs["install"], day,
+        spark, wh.path("install"), marts.daily_installs(staged_installs), specs["install"], day, days,
         extra_rows=F.col("install_date").isin(late_installs),
     )
     cohorts = read_table(spark, wh.path("cohort_staging"))
     if cohorts is not None:
-        cohort_days = _touched_dates(_day(tables.cohort_exports, "export_date", day).select(
+        cohort_days = _touched_dates(_days(tables.cohort_exports, "export_date", first, day).select(
             clean.typed_cell(F.col("cohort_day"), "date").alias("d")), "d")
         refresh_mart(
-            spark, wh.path("COHORT_MKT"), marts.marketing_cohorts(cohorts), specs["COHORT_MKT"], day,
+            spark, wh.path("COHORT_MKT"), marts.marketing_cohorts(cohorts), specs["COHORT_MKT"], day, days,
             extra_rows=F.col("cohort_date").isin(cohort_days),
         )
     reports = read_table(spark, wh.path("partner_staging"))
     if reports is not None:
         report_days = _touched_dates(
-            partner.typed_partner_cells(_day(tables.partner_reports, "delivery_date", day)), "report_date"
+            partner.typed_partner_cells(_days(tables.partner_reports, "delivery_date", first, day)), "report_date"
         )
         refresh_mart(
             spark,
@@ -167,15 +175,21 @@ def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, day: date)
             partner.partner_daily_report(reports),
             specs["partners_by_date_report"],
             day,
+            days,
             extra_rows=F.col("report_date").isin(report_days),
         )
 
 
+def run_range(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
+    """Catch up the days [first, last] in one run; the tables equal running them one by one."""
+    land_days(spark, tables, wh, first, last)
+    stage_days(spark, tables, wh, first, last)
+    refresh_marts(spark, tables, wh, first, last)
+
+
 def run_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) -> None:
     """Run day D: land its rows, stage them, merge registries, refresh the marts."""
-    land_day(spark, tables, wh, day)
-    stage_day(spark, tables, wh, day)
-    refresh_marts(spark, tables, wh, day)
+    run_range(spark, tables, wh, day, day)
 
 
 def data_days(tables: Tables) -> list[date]:
@@ -207,20 +221,25 @@ def mart_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def daily_run_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every day of the data in ascending order into a fresh warehouse; count mart rows."""
+def daily_run_from_tables(spark: SparkSession, tables_dir: str, batch_days: int = 366) -> DataFrame:
+    """Run all days of the data in ascending order into a fresh warehouse; count mart rows.
+
+    Days are caught up ``batch_days`` at a time (``batch_days=1`` is one run per day).
+    """
     tables = Tables(spark, tables_dir)
     wh = Warehouse(new_run_path(spark, "warehouse"))
-    for day in data_days(tables):
-        run_day(spark, tables, wh, day)
+    days = data_days(tables)
+    if days:
+        run_days(spark, tables_dir, wh.root, days[0], days[-1], batch_days)
     return mart_row_counts(spark, wh)
 
 
-def run_days(spark: SparkSession, tables_dir: str, warehouse: str, first: date, last: date) -> None:
-    """Run each day from ``first`` to ``last`` in order (a backfill)."""
+def run_days(spark: SparkSession, tables_dir: str, warehouse: str, first: date, last: date, batch_days: int = 1) -> None:
+    """Run the days from ``first`` to ``last`` in order, ``batch_days`` per run (a backfill)."""
     tables = Tables(spark, tables_dir)
     wh = Warehouse(warehouse)
-    day = first
-    while day <= last:
-        run_day(spark, tables, wh, day)
-        day += timedelta(days=1)
+    start = first
+    while start <= last:
+        end = min(last, start + timedelta(days=batch_days - 1))
+        run_range(spark, tables, wh, start, end)
+        start = end + timedelta(days=1)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from questline import config
+from questline.operators.layout import rebalanced
 
 CSV_OPTIONS = {
     "header": "true",
@@ -64,7 +65,8 @@ def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     empty unquoted cell and '' an empty quoted one.
     """
     writer = (
-        df.write.mode(mode)
+        rebalanced(df, partition_by)
+        .write.mode(mode)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

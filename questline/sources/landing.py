@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.functions import clean
+from questline.operators.layout import rebalanced
 
 IN_APP_EVENTS = "in_app_events"
 INSTALLS = "installs"
@@ -30,7 +31,8 @@ PARTNER_PARTITIONS = ("game_code", "platform", "delivery_date")
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

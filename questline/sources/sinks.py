@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from questline.operators.layout import rebalanced
 from questline.operators.upsert import read_table
 
 
@@ -19,7 +20,7 @@ def write_table(df: DataFrame, table: str, mode: str = "append", partition_by: S
     """Append rows or overwrite the table; the table is created if absent."""
     if mode not in ("append", "overwrite"):
         raise ValueError(mode)
-    writer = df.write.mode(mode)
+    writer = rebalanced(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table)
