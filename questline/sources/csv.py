@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from questline import config
@@ -34,14 +35,33 @@ _SPARK_TYPES = {
     "date": T.DateType(),
 }
 
+# A quoted empty cell ("") is read as this marker and turned back into '' below,
+# so that it stays apart from an unquoted empty cell, which means NULL.
+QUOTED_EMPTY = "\u0000"
+
 PARTNER_REPORT_SCHEMA = T.StructType(
     [T.StructField(name, _SPARK_TYPES[kind], True) for name, kind in config.PARTNER_REPORT_CELLS]
 )
 
 
+def _restore_empty_text(df: DataFrame) -> DataFrame:
+    return df.select(
+        [
+            F.when(F.col(f.name) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def read_report_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Every cell as text with the header names as written; an empty cell is NULL."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Every cell as text with the header names as written.
+
+    An unquoted empty cell is NULL; a quoted empty cell is ''.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("emptyValue", QUOTED_EMPTY).csv(path)
+    return _restore_empty_text(raw)
 
 
 def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
@@ -49,13 +69,15 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: T.Str
 
     Partition folders under ``path`` (``name=value``) are added as columns.
     """
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("enforceSchema", "true")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("emptyValue", QUOTED_EMPTY)
         .csv(path)
     )
+    return _restore_empty_text(raw)
 
 
 def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
