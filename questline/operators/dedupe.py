@@ -7,8 +7,10 @@
 * ``distinct_count`` counts distinct values per group by first shuffling on
   (group, value) and then counting with map-side partial aggregation, so no
   single task receives every distinct value of a huge group.
-* ``dedupe_on`` removes copies of a row that share a unique key; the shuffle is
-  on the key itself, which spreads evenly.
+* ``drop_copies`` removes repeated copies of a row. Operational logs promise
+  that rows sharing a log or transaction id are exact copies, so a hash
+  distinct over the projected columns (hash aggregation, no sort) leaves one
+  row per id; the shuffle is on the whole row, which spreads evenly.
 """
 
 from __future__ import annotations
@@ -40,6 +42,6 @@ def distinct_count(
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def dedupe_on(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per unique key (the rows sharing a key are copies)."""
-    return df.dropDuplicates(list(key))
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of identical rows (project the needed columns first)."""
+    return df.distinct()

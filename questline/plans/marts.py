@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.functions import clean
-from questline.operators.dedupe import dedupe_on, distinct_count, first_per_key
+from questline.operators.dedupe import distinct_count, drop_copies, first_per_key
 from questline.operators.lookup import bounded_broadcast
 from questline.plans import mobile, web
 from questline.sources.tables import Tables
@@ -87,7 +87,7 @@ ATTRIBUTION = ("media_source", "campaign", "adset", "platform", "partner")
 
 def unique_logins(login_log: DataFrame) -> DataFrame:
     """One row per LogID with the login's account text, game, OS code and day."""
-    return dedupe_on(login_log.select("LogID", "AccountID", "GameCode", "OSType", "LoginDate"), ["LogID"]).select(
+    return drop_copies(login_log.select("LogID", "AccountID", "GameCode", "OSType", "LoginDate")).select(
         F.col("AccountID").cast("string").alias("account_id"),
         F.col("GameCode").alias("game_code"),
         F.col("OSType").alias("os_type"),
@@ -105,7 +105,12 @@ def fact_login(login_log: DataFrame) -> DataFrame:
 
 def unique_topups(topups: DataFrame, revenue_per_unit: int = config.REVENUE_PER_UNIT) -> DataFrame:
     """One row per TransID with the fact keys and its revenue (NULL amount adds 0)."""
-    tx = dedupe_on(topups, ["TransID"])
+    tx = drop_copies(
+        topups.select(
+            "TransID", "AccountID", "GameCode", "OSType", "OsName", "PackageID", "TopupDate", "TopupDesc",
+            "PaymentType", "PaymentName", "TopupAmount",
+        )
+    )
 
     def text(c: str):
         return F.coalesce(F.col(c), F.lit(""))

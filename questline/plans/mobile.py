@@ -19,7 +19,7 @@ from questline.config import EventFamily
 from questline.functions import clean
 from questline.functions.geo import clean_geo
 from questline.functions.payload import with_payload_fields
-from questline.operators.dedupe import ascending, dedupe_on, first_per_key
+from questline.operators.dedupe import ascending, drop_copies, first_per_key
 from questline.sources.tables import Tables
 
 
@@ -120,7 +120,7 @@ def platform_counts(installs: DataFrame, logins: DataFrame) -> DataFrame:
         F.lit("install").alias("kind"),
         clean.platform_from_ids(F.col("advertising_id"), F.col("idfa"), F.col("idfv")).alias("platform"),
     )
-    by_os = dedupe_on(logins.select("LogID", "OSType"), ["LogID"]).select(
+    by_os = drop_copies(logins.select("LogID", "OSType")).select(
         F.lit("login").alias("kind"), clean.platform_from_os_type(F.col("OSType")).alias("platform")
     )
     return by_ids.unionAll(by_os).groupBy("kind", "platform").agg(F.count(F.lit(1)).alias("rows"))

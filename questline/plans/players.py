@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.functions import clean
-from questline.operators.dedupe import dedupe_on, distinct_count
+from questline.operators.dedupe import distinct_count, drop_copies
 from questline.plans import marts, mobile, web
 from questline.sources.tables import Tables
 
@@ -321,7 +321,7 @@ def first_purchase_lag(users: DataFrame) -> DataFrame:
 def top_spenders(topups: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` accounts of each game by lifetime revenue (ties: smaller account id)."""
     spend = (
-        dedupe_on(topups.select("TransID", "AccountID", "GameCode", "TopupAmount"), ["TransID"])
+        drop_copies(topups.select("TransID", "AccountID", "GameCode", "TopupAmount"))
         .groupBy(F.col("GameCode").alias("game_code"), "AccountID")
         .agg(
             F.sum(F.coalesce(F.col("TopupAmount"), F.lit(0)).cast("long") * config.REVENUE_PER_UNIT).cast("long").alias("revenue"),
