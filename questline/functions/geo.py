@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questline import config
-from questline.operators.lookup import bounded_broadcast
+from questline.operators.lookup import broadcast_if, is_bounded
 
 
 def _names(places: DataFrame, kind: str, with_country: bool) -> DataFrame:
@@ -46,11 +46,13 @@ def clean_geo(
     """Replace the named raw columns by their cleaned values.
 
     The state lookup uses the raw country code, so it runs before the country
-    column is overwritten with a name.
+    column is overwritten with a name. The place table is size-checked once;
+    each kind of place is a subset of it.
     """
+    small = is_bounded(places)
     out = df
     if state is not None:
-        states = bounded_broadcast(_names(places, "state", True)).select(
+        states = broadcast_if(_names(places, "state", True), small).select(
             F.col("country_code").alias("_st_country"), F.col("code").alias("_st_code"), F.col("name").alias("_st_name")
         )
         out = out.join(
@@ -66,7 +68,7 @@ def clean_geo(
         )
         out = out.withColumn(state, cleaned).drop("_st_country", "_st_code", "_st_name")
     if country is not None:
-        countries = bounded_broadcast(_names(places, "country", False)).select(
+        countries = broadcast_if(_names(places, "country", False), small).select(
             F.col("code").alias("_co_code"), F.col("name").alias("_co_name")
         )
         out = out.join(countries, F.col(country) == F.col("_co_code"), "left")
@@ -77,7 +79,7 @@ def clean_geo(
         cleaned = cleaned.when(F.char_length(raw) > 2, raw).otherwise(F.coalesce(F.col("_co_name"), F.lit("unknown")))
         out = out.withColumn(country, cleaned).drop("_co_code", "_co_name")
     if region is not None:
-        continents = bounded_broadcast(_names(places, "continent", False)).select(
+        continents = broadcast_if(_names(places, "continent", False), small).select(
             F.col("code").alias("_re_code"), F.col("name").alias("_re_name")
         )
         out = out.join(continents, F.col(region) == F.col("_re_code"), "left")
