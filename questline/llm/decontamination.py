@@ -115,7 +115,7 @@ def _search_block(rows: DataFrame, index: WindowIndex, last: bool) -> DataFrame:
     The ``last`` block turns the spans gathered so far into counts and drops the text.
     """
     shared = rows.sparkSession.sparkContext.broadcast(index)
-    kept = "items array<string>, n_words long, n_hit long" if last else "text binary, spans array<array<int>>, items array<string>"
+    kept = "items array<string>, n_words long, n_hit long" if last else "items array<string>, text binary, spans array<array<int>>"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,27 +137,14 @@ def _search_block(rows: DataFrame, index: WindowIndex, last: bool) -> DataFrame:
     return rows.mapInArrow(search, f"doc {rows.schema['doc'].dataType.simpleString()}, {kept}")
 
 
-def benchmark_hits(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    text_col: str = "text",
-    item_col: str = "item_id",
-    item_text_col: str = "text",
-    window_words: int = WINDOW_WORDS,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_hit``, ``items`` (sorted ids of items found) and ``contaminated``.
-
-    ``keep`` names the columns of ``docs`` to return, by default all of them.
-    """
+def _hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """(doc, items, n_words, n_hit, contaminated); ``doc`` holds the columns ``keep`` of each row."""
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    added = ("n_words", "n_hit", "items", "contaminated")
-    kept = [c for c in keep or docs.columns if c not in added]
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("doc"),
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
         F.col(f"`{text_col}`").cast("binary").alias("text"),
         F.expr("cast(array() as array<array<int>>)").alias("spans"),
         F.expr("cast(array() as array<string>)").alias("items"),
@@ -166,9 +153,26 @@ def benchmark_hits(
         part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         chosen = [(r.id, words(bytes(r.text))) for r in part.filter("id is not null and text is not null").collect()]
         frequency = _word_frequency(texts, {w for _, item in chosen for w in item})
-        rows = _search_block(rows, WindowIndex(chosen, frequency, window_words), last=block == blocks - 1)
-    contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words"))
-    return rows.withColumn("contaminated", contaminated).select(*[F.col("doc")[c].alias(c) for c in kept], *added)
+        rows = _search_block(rows, WindowIndex(chosen, frequency), last=block == blocks - 1)
+    return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words")))
+
+
+def benchmark_hits(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    keep: list[str] | None = None,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_hit``, ``items`` (sorted ids of items found) and ``contaminated``.
+
+    ``keep`` names the columns of ``docs`` to return, by default all of them.
+    Columns of ``docs`` with the added names are replaced.
+    """
+    added = ("n_words", "n_hit", "items", "contaminated")
+    kept = [c for c in keep or docs.columns if c not in added]
+    return _hits(docs, benchmark, kept, text_col, item_col, item_text_col).select(*[F.col("doc")[c].alias(c) for c in kept], *added)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,4 +191,4 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
-    return benchmark_hits(docs, benchmark).filter(~F.col("contaminated")).select(*docs.columns)
+    return _hits(docs, benchmark, docs.columns, "text", "item_id", "text").filter(~F.col("contaminated")).select("doc.*")

@@ -134,7 +134,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
     guess = predict(F.col(text_col).cast("binary"))
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn("guess_", guess).select(
-        *docs.columns,
+        *[c for c in docs.columns if c not in ("lang_pred", "score")],
         F.when(readable, F.col("guess_.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(readable, F.col("guess_.score")).otherwise(0.0).alias("score"),
     )

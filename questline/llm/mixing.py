@@ -158,8 +158,12 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix as documents: each row as often as the mix takes it, to the nearest whole copy."""
-    sized = docs.select("*", word_count(F.col(text_col)).alias("words_in_text"))
-    shares = source_shares(sized.select(F.col(source_col).alias("source"), F.col("words_in_text").alias("size")))
-    mixed = mix_sources(sized, shares, id_col, source_col, "words_in_text")
-    copies = F.round(F.col("taken") / F.greatest(F.col("words_in_text"), F.lit(1))).cast("int")
-    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("copy_")).drop("copy_")
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(id_col).alias("doc_id"),
+        F.col(source_col).alias("source"),
+        word_count(F.col(text_col)).alias("size"),
+    )
+    mixed = mix_sources(sized, source_shares(sized))
+    copies = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).select("row.*")

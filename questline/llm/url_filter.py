@@ -95,9 +95,9 @@ def match_rules(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
-def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Distinct (src, dst) edges between hosts: links in pages, and host to parent domain and back."""
-    links = F.regexp_extract_all(F.col(html_col), F.lit(r"""(?i)(?:href|src)\s*=\s*["']?([a-z]+://[^/?#"'\s>]+)"""), F.lit(1))
+def host_edges(pages: DataFrame) -> DataFrame:
+    """Distinct (src, dst) edges from ``host`` and ``html``: links between hosts, and host to parent domain and back."""
+    links = F.regexp_extract_all(F.col("html"), F.lit(r"""(?i)(?:href|src)\s*=\s*["']?([a-z]+://[^/?#"'\s>]+)"""), F.lit(1))
     linked = pages.select(F.col("host").alias("src"), F.explode(links).alias("url")).select(
         "src", url_host(F.col("url")).alias("dst")
     )
@@ -143,13 +143,20 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``."""
     checkpoint_root(pages.sparkSession)
-    located = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-    ruled = match_rules(located, rules)
+    added = ("host", "path", "rule", "verdict", "trust", "distrust")
+    kept = [c for c in pages.columns if c not in added]
+    located = pages.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"),
+        F.col(html_col).alias("html"),
+        url_host(F.col(url_col)).alias("host"),
+        url_path(F.col(url_col)).alias("path"),
+    )
+    ruled = match_rules(located.drop("html"), rules)
     seeds = match_rules(located.select("host", "path"), rules).filter("rule is not null").groupBy("host").agg(
         F.sum(F.when(F.col("rule_verdict") == "allow", 1.0).otherwise(0.0)).alias("allow"),
         F.sum(F.when(F.col("rule_verdict") == "block", 1.0).otherwise(0.0)).alias("block"),
     ).checkpoint(eager=True)
-    edges = host_edges(located, html_col).checkpoint(eager=True)
+    edges = host_edges(located).checkpoint(eager=True)
     backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     trusted = seeds.filter("allow > 0").select("host", F.col("allow").alias("weight"))
     blocked = seeds.filter("block > 0").select("host", F.col("block").alias("weight"))
@@ -159,7 +166,7 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str
     known = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_host = F.when(known[1] > known[0], "block").otherwise("allow")
     return ruled.join(ranks, "host", "left").select(
-        *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "trust", "distrust")],
+        *[F.col("page")[c].alias(c) for c in kept],
         "host",
         "path",
         "rule",
@@ -171,5 +178,4 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every web page, by rule or by its host's links."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
-    return judge_pages(pages).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return judge_pages(read_table(spark, tables_dir, "pages")).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
