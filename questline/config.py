@@ -234,6 +234,10 @@ PARTNER_REPORT_CELLS = (
 )
 
 
+# Partition columns that hold codes: their folder names are read back as text.
+TEXT_PARTITIONS = ("game_code", "platform", "report_platform", "report_kind", "traffic")
+
+
 @dataclass(frozen=True)
 class MartSpec:
     """Storage description of a mart: its key, refresh date column and layout."""

@@ -6,7 +6,7 @@ touches:
 
 1. the batch is reduced to one row per key;
 2. stored rows of the touched partitions are read and those whose key is in
-   the batch are dropped (left anti join);
+   the batch are dropped (left anti join); NULL counts as a value in both steps;
 3. the survivors plus the batch are materialised with ``checkpoint()`` in the
    shared checkpoint folder, so the write below reads none of the files it
    replaces and a lost executor recomputes from the checkpoint, not the table;
@@ -21,10 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from questline import config
 from questline.config import MartSpec
@@ -40,11 +43,20 @@ def with_key_bucket(df: DataFrame, key: Sequence[str], buckets: int = 64) -> Dat
     return df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def with_text_partitions(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """Read Parquet whose folder names hold codes, and keep those codes as text ('007' is not 7)."""
+    paths = [paths] if isinstance(paths, str) else paths
+    inferred = reader.parquet(*paths)
+    declared = T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in config.TEXT_PARTITIONS else f for f in inferred.schema]
+    )
+    return inferred if declared == inferred.schema else reader.schema(declared).parquet(*paths)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a stored table, or None when it does not exist yet."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        df = reader.parquet(path)
+        df = with_text_partitions(spark.read, path) if schema is None else spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -52,8 +64,21 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return df if schema is None else df.select(*schema.fieldNames())
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a stored table; one that does not exist yet has no rows."""
+    stored = read_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Join condition on equal columns in which NULL equals NULL."""
+    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True) -> None:
+    """Write partitions of a table; with ``dynamic`` those that ``df`` has no rows for stay."""
+    mode = "dynamic" if dynamic else "static"
+    writer = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -76,14 +101,18 @@ def keyed_upsert(
     batch = first_per_key(batch, key, order) if order else batch.dropDuplicates(key)
     stored = read_table(spark, path, batch.schema)
     if stored is None:
-        _write_partitions(batch, path, partition_by)
+        overwrite_partitions(batch, path, partition_by)
         return
-    touched = batch.select(*partition_by).distinct() if partition_by else None
-    candidates = stored.join(touched, list(partition_by), "left_semi") if partition_by else stored
-    kept = candidates.join(batch.select(*key), key, "left_anti")
     checkpoint_root(spark)
+    batch = batch.checkpoint(eager=True)
+    candidates = stored
+    if partition_by:
+        touched = batch.select(*partition_by).distinct()
+        candidates = stored.join(touched, same_values(stored, touched, partition_by), "left_semi")
+    replaced = batch.select(*[F.col(c).alias(c) for c in key])
+    kept = candidates.join(replaced, same_values(candidates, replaced, key), "left_anti")
     merged = kept.unionByName(batch).checkpoint(eager=True)
-    _write_partitions(merged, path, partition_by)
+    overwrite_partitions(merged, path, partition_by)
 
 
 def window_start(run_date: date | str, days: int = config.REFRESH_WINDOW_DAYS) -> Column:
@@ -131,15 +160,18 @@ def rebuild_game(spark: SparkSession, path: str, mart_rows: DataFrame, spec: Mar
     if KEY_BUCKET in spec.partition_by:
         rows = with_key_bucket(rows, spec.key)
     if read_table(spark, path) is None:
-        _write_partitions(rows, path, spec.partition_by)
+        overwrite_partitions(rows, path, spec.partition_by)
         return
     if spec.partition_by[0] != "game_code":
         raise ValueError(f"{spec.name} is not partitioned by game first")
     rest = [c for c in spec.partition_by if c != "game_code"]
+    # Spark escapes some characters of a value in its folder name
+    folders = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = folders.getPartitionPathString("game_code", game_code)
     writer = rebalanced(rows.drop("game_code"), rest).write.mode("overwrite")
     if rest:
         writer = writer.partitionBy(*rest)
-    writer.parquet(f"{path.rstrip('/')}/game_code={game_code}")
+    writer.parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def read_mart(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:

@@ -54,17 +54,12 @@ def feed_partition_copy_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return landing.read_feed_store(spark, store).select(*feed.columns)
 
 
-def _day_bounds(rows: DataFrame, time_column: str):
-    bounds = rows.agg(F.min(F.to_date(time_column)), F.date_add(F.max(F.to_date(time_column)), 1)).first()
-    return bounds[0], bounds[1]
-
-
 def _copy_operational(spark: SparkSession, rows: DataFrame, key: str, time_column: str, label: str, columns) -> DataFrame:
-    """Upsert the source's whole date range [first day, last day + 1) by key, then read it back."""
+    """Upsert every day of the source by key, one day at a time, then read the copy back."""
     table = new_run_path(spark, label)
-    start, end = _day_bounds(rows, time_column)
-    if start is not None:
-        operational.incremental_ingest(spark, rows, table, [key], time_column, start, end)
+    days = rows.select(F.to_date(time_column).alias("day")).distinct().orderBy("day").collect()
+    for row in days:
+        operational.incremental_ingest(spark, rows, table, [key], time_column, row.day)
     stored = operational.read_ingested(spark, table, columns)
     return stored if stored is not None else rows.limit(0).select(*columns)
 

@@ -4,15 +4,10 @@
 step reads only D's rows of its source (export day, feed day, delivery day,
 login and top-up day), writes into the warehouse folder, and is keyed or
 partition-overwriting, so a stopped run restarted for the same day, or a
-rerun of a finished day, leaves the same tables. Steps run in dependency
-order: landing, staging (mobile and web), registries and operational copies,
-then the marts, each refreshed over D-7..D from all history.
-
-``run_range`` catches up several days at once with the same result as running
-them one by one: registry touches of the range are reduced with the same
-first-known-day rule a day-by-day merge applies, later deliveries and exports
-replace earlier ones inside the batch, and the marts are refreshed over the
-range plus the seven days before it.
+rerun of a finished day, leaves the same tables. The game configuration is checked
+first; then steps run in dependency order: landing; staging, registries and event
+tables; facts; the marts that build on them. Steps that do not need each other run
+side by side. A table that no day has written yet reads as empty.
 """
 
 from __future__ import annotations
@@ -24,11 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline import config
-from questline.operators.layout import rebalanced
-from questline.operators.registry import merge_registry_table
-from questline.operators.upsert import in_refresh_window, keyed_upsert, read_table, refresh_mart, with_key_bucket
 from questline.functions import clean
-from questline.plans import audits, marts, mobile, partner, web
+from questline.operators.registry import merge_registry_table
+from questline.operators.steps import run_together
+from questline.operators.upsert import (
+    keyed_upsert,
+    overwrite_partitions,
+    read_or_empty,
+    read_table,
+    refresh_mart,
+    window_start,
+    with_key_bucket,
+)
+from questline.plans import audits, events, marts, mobile, partner, web
 from questline.session import new_run_path
 from questline.sources import landing, operational
 from questline.sources.tables import Tables
@@ -44,152 +47,189 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _days(rows: DataFrame, column: str, first: date, last: date) -> DataFrame:
-    return rows.filter(F.col(column).between(F.lit(first), F.lit(last)))
-
-
-def _runnable_games(games: DataFrame, platform: str) -> DataFrame:
-    valid = audits.game_config_validation(games).filter((F.col("platform") == platform) & F.col("runnable"))
-    return games.join(valid.select("game_code"), "game_code", "left_semi")
-
-
-def land_days(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
-    """Land the exports, feed days, deliveries and operational rows of [first, last]."""
-    landing.land_raw_report(_days(tables.inapp_events, "export_date", first, last), wh.path("landing"), landing.IN_APP_EVENTS)
-    landing.land_raw_report(_days(tables.app_installs, "export_date", first, last), wh.path("landing"), landing.INSTALLS)
-    landing.copy_feed_days(_days(tables.web_events, "dt", first, last), wh.path("feed"))
-    landing.land_partner_reports(_days(tables.partner_reports, "delivery_date", first, last), wh.path("partner_landing"))
-    end = last + timedelta(days=1)
-    operational.incremental_ingest(spark, tables.login_log, wh.path("login_log"), ["LogID"], "LoginDate", first, end)
-    operational.incremental_ingest(spark, tables.topups, wh.path("topups"), ["TransID"], "TopupDate", first, end)
-
-
-def stage_days(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
-    """Stage installs, merge both registries and upsert partner and cohort staging."""
-    games = tables.games
-    app_games = _runnable_games(games, "android").unionByName(_runnable_games(games, "ios")).distinct()
-    web_games = _runnable_games(games, "web")
-    inapp = landing.read_landed_kind(spark, wh.path("landing"), landing.IN_APP_EVENTS)
-    installs = landing.read_landed_kind(spark, wh.path("landing"), landing.INSTALLS)
-    if installs is not None:
-        day_installs = _days(installs, "export_date", first, last).join(app_games.select("game_code"), "game_code", "left_semi")
-        staged = mobile.mobile_installs(day_installs, tables.places)
-        rebalanced(staged, ("game_code", "export_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "game_code", "export_date"
-        ).parquet(wh.path("install_staging"))
-    if inapp is not None:
-        day_events = _days(inapp, "export_date", first, last).join(app_games.select("game_code"), "game_code", "left_semi")
-        day_best = mobile.mobile_registrations(day_events, tables.places)
-        merge_registry_table(spark, wh.path("registry"), day_best, ["game_code", "user_id"])
-    feed = _days(landing.read_feed_store(spark, wh.path("feed")), "dt", first, last)
-    web_best = web.web_registrations(feed, web_games)
-    merge_registry_table(spark, wh.path("web_registry"), web_best, ["game_code", "user_id"])
-    delivered = _days(spark.read.parquet(wh.path("partner_landing")), "delivery_date", first, last)
-    staged_reports = partner.partner_report_staging(delivered)
-    keyed_upsert(
-        spark,
-        wh.path("partner_staging"),
-        staged_reports,
-        config.MARTS["partners_by_date_report"].key,
-        ("game_code", "report_date"),
-    )
-    cohort_rows = partner.cohort_ingest(_days(tables.cohort_exports, "export_date", first, last))
-    keyed_upsert(spark, wh.path("cohort_staging"), cohort_rows, config.MARTS["COHORT_MKT"].key, ("game_code", "cohort_date"))
-
-
-def _touched_dates(rows: DataFrame, column: str) -> list:
-    """Distinct dates in one day's load (a handful), to refresh late-arriving groups too."""
-    return [r[0] for r in rows.select(F.to_date(column)).distinct().collect() if r[0] is not None]
+class DailyRun:
+    """The steps of run date ``day`` over the input tables and one warehouse.
 
-
-def refresh_marts(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, day: date) -> None:
-    """Refresh every mart for run date D (= ``day``) from all stored history.
-
-    Dated marts upsert D-7..D plus any older date that D's load touched (late
-    exports, re-exported cohort days). dim_user also refreshes players who
-    logged in or paid in the window. fact_device, whose key has no date and
-    whose rows move when a registry row is upgraded, is rebuilt.
+    With an earlier ``first`` day the same steps load all days since then at once.
     """
-    games = tables.games
-    specs = config.MARTS
-    days = config.REFRESH_WINDOW_DAYS + (day - first).days
-    logins = marts.fact_login(read_table(spark, wh.path("login_log")))
-    topups = read_table(spark, wh.path("topups"))
-    transactions = marts.fact_transaction(topups)
-    refresh_mart(spark, wh.path("fact_login"), logins, specs["fact_login"], day, days)
-    refresh_mart(spark, wh.path("fact_transaction"), transactions, specs["fact_transaction"], day, days)
-    refresh_mart(spark, wh.path("fact_vip_level"), marts.fact_vip_level(topups, games), specs["fact_vip_level"], day, days)
-
-    registry = read_table(spark, wh.path("registry"))
-    web_registry = read_table(spark, wh.path("web_registry"))
-    web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
-    users = marts.dim_user(logins, transactions, registry).filter(~F.col("game_code").isin(web_codes))
-    users = users.unionByName(marts.dim_user_cross_platform(logins, transactions, registry, web_registry, games))
-    start = F.date_sub(F.lit(day), days - 1)
-    active = (
-        logins.filter(F.col("login_date").between(start, F.lit(day)))
-        .select("account_id", "game_code")
-        .unionByName(
-            transactions.filter(F.col("topup_date").between(start, F.lit(day))).select("account_id", "game_code")
+
+    def __init__(self, spark: SparkSession, tables: Tables, wh: Warehouse, day: date, first: date | None = None):
+        self.spark, self.tables, self.wh, self.day, self.first = spark, tables, wh, day, first or day
+        self.window = config.REFRESH_WINDOW_DAYS + (day - self.first).days
+        self.runnable = events.runnable_on(tables.games)
+
+    def _today(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.filter(F.col(column).between(F.lit(self.first), F.lit(self.day)))
+
+    def _landed(self, kind: str, source: DataFrame) -> DataFrame:
+        day = self.day if self.first == self.day else None
+        landed = landing.read_landed_kind(self.spark, self.wh.path("landing"), kind, export_date=day)
+        rows = source.limit(0) if landed is None else self._today(landed.select(*source.columns), "export_date")
+        return events.runnable_rows(rows, self.runnable)
+
+    def _feed(self) -> DataFrame:
+        store = self.wh.path("feed")
+        if self.first != self.day:
+            return self._today(landing.read_feed_store(self.spark, store), "dt")
+        feed = landing.read_feed_day(self.spark, store, self.day)
+        return self.tables.web_events.limit(0) if feed is None else feed
+
+    def _registry(self, name: str) -> DataFrame:
+        """A stored registry, empty before its first load."""
+        if name == "registry":
+            like = mobile.mobile_registrations(self.tables.inapp_events, self.tables.places)
+        else:
+            like = web.web_registrations(self.tables.web_events, self.tables.games)
+        return read_or_empty(self.spark, self.wh.path(name), like.schema)
+
+    def _operational(self, name: str) -> DataFrame:
+        source = getattr(self.tables, name).withColumn(operational.INGEST_DAY, F.lit(self.day))
+        return read_or_empty(self.spark, self.wh.path(name), source.schema)
+
+    def land(self) -> None:
+        """Land the day's exports, feed, deliveries and operational rows."""
+        spark, t, wh = self.spark, self.tables, self.wh
+        end = self.day + timedelta(days=1)
+        run_together(
+            [
+                lambda: landing.land_raw_report(self._today(t.inapp_events, "export_date"), wh.path("landing"), landing.IN_APP_EVENTS),
+                lambda: landing.copy_feed_days(self._today(t.web_events, "dt"), wh.path("feed")),
+                lambda: landing.land_partner_reports(self._today(t.partner_reports, "delivery_date"), wh.path("partner_landing")),
+                lambda: operational.incremental_ingest(spark, t.login_log, wh.path("login_log"), ["LogID"], "LoginDate", self.first, end),
+                lambda: operational.incremental_ingest(spark, t.topups, wh.path("topups"), ["TransID"], "TopupDate", self.first, end),
+            ]
+        )
+        # the same landing folder as the in-app events: one writer at a time
+        landing.land_raw_report(self._today(t.app_installs, "export_date"), wh.path("landing"), landing.INSTALLS)
+
+    def stage(self) -> None:
+        """Stage installs, events, reports and cohorts; merge both registries; set flagged rows apart."""
+        spark, t, wh = self.spark, self.tables, self.wh
+        inapp = self._landed(landing.IN_APP_EVENTS, t.inapp_events)
+        installs = self._landed(landing.INSTALLS, t.app_installs)
+        feed = self._feed()
+        web_games = events.runnable_web_games(t.games, self.runnable)
+        delivered = self._today(t.partner_reports, "delivery_date")
+        cohorts = self._today(t.cohort_exports, "export_date")
+        player, specs = ["game_code", "user_id"], config.MARTS
+
+        def upsert(name: str, rows: DataFrame, key: tuple[str, ...], day: str) -> None:
+            keyed_upsert(spark, wh.path(name), rows, key, ("game_code", day))
+
+        run_together(
+            [
+                lambda: merge_registry_table(spark, wh.path("registry"), mobile.mobile_registrations(inapp, t.places), player),
+                lambda: merge_registry_table(spark, wh.path("web_registry"), web.web_registrations(feed, web_games), player),
+                lambda: overwrite_partitions(
+                    mobile.mobile_installs(installs, t.places), wh.path("install_staging"), ("game_code", "export_date")
+                ),
+                lambda: upsert(
+                    "partner_staging", partner.partner_report_staging(delivered), specs["partners_by_date_report"].key, "report_date"
+                ),
+                lambda: upsert("cohort_staging", partner.cohort_ingest(cohorts), specs["COHORT_MKT"].key, "cohort_date"),
+                lambda: audits.store_quarantine(inapp, wh.path("quarantine")),
+                *events.event_table_steps(inapp, feed, t.games, self.runnable, wh.path),
+            ]
         )
-        .distinct()
-    )
-    refreshed = users.filter(in_refresh_window(F.col("regist_date"), day, days)).unionByName(
-        users.join(active, ["account_id", "game_code"], "left_semi")
-    )
-    user_spec = specs["dim_user"]
-    keyed_upsert(spark, wh.path("dim_user"), with_key_bucket(refreshed, user_spec.key), user_spec.key, user_spec.partition_by)
 
-    staged_installs = read_table(spark, wh.path("install_staging"))
-    devices = marts.fact_device(staged_installs, registry)
-    all_devices = devices.filter(~F.col("game_code").isin(web_codes)).unionByName(
-        marts.fact_device_cross_platform(devices, web_registry, games)
-    )
-    device_spec = specs["fact_device"]
-    devices_out = with_key_bucket(all_devices, device_spec.key).checkpoint(eager=True)
-    rebalanced(devices_out, device_spec.partition_by).write.mode("overwrite").partitionBy(
-        *device_spec.partition_by
-    ).parquet(wh.path("fact_device"))
-
-    late_installs = _touched_dates(_days(staged_installs, "export_date", first, day), "event_time")
-    refresh_mart(
-        spark, wh.path("install"), marts.daily_installs(staged_installs), specs["install"], day, days,
-        extra_rows=F.col("install_date").isin(late_installs),
-    )
-    cohorts = read_table(spark, wh.path("cohort_staging"))
-    if cohorts is not None:
-        cohort_days = _touched_dates(_days(tables.cohort_exports, "export_date", first, day).select(
-            clean.typed_cell(F.col("cohort_day"), "date").alias("d")), "d")
-        refresh_mart(
-            spark, wh.path("COHORT_MKT"), marts.marketing_cohorts(cohorts), specs["COHORT_MKT"], day, days,
-            extra_rows=F.col("cohort_date").isin(cohort_days),
+    def refresh(self) -> None:
+        """Refresh every mart over D-7..D, and any older date that the day's load touched."""
+        t, wh = self.tables, self.wh
+        logins, topups = self._operational("login_log"), self._operational("topups")
+        installs = read_or_empty(
+            self.spark, wh.path("install_staging"), mobile.mobile_installs(t.app_installs, t.places).schema
         )
-    reports = read_table(spark, wh.path("partner_staging"))
-    if reports is not None:
-        report_days = _touched_dates(
-            partner.typed_partner_cells(_days(tables.partner_reports, "delivery_date", first, day)), "report_date"
+        reports = read_or_empty(self.spark, wh.path("partner_staging"), partner.partner_report_staging(t.partner_reports).schema)
+        cohorts = read_or_empty(self.spark, wh.path("cohort_staging"), partner.cohort_ingest(t.cohort_exports).schema)
+        recent = F.col(operational.INGEST_DAY) >= window_start(self.day, self.window)
+        cohort_day = clean.typed_cell(F.col("cohort_day"), "date")
+
+        def refresh(name: str, rows: DataFrame, touched: DataFrame | None = None, date_column: str = "") -> None:
+            dates = [] if touched is None else [r[0] for r in touched.distinct().collect() if r[0] is not None]
+            extra = F.col(date_column).isin(dates) if dates else None
+            refresh_mart(self.spark, wh.path(name), rows, config.MARTS[name], self.day, self.window, extra_rows=extra)
+
+        run_together(
+            [
+                # a day's facts come from that day's log alone, so the window's partitions are enough
+                lambda: refresh("fact_login", marts.fact_login(logins.filter(recent))),
+                lambda: refresh("fact_transaction", marts.fact_transaction(topups.filter(recent))),
+                lambda: refresh("fact_vip_level", marts.fact_vip_level(topups, t.games)),
+                lambda: refresh(
+                    "install",
+                    marts.daily_installs(installs),
+                    self._today(installs, "export_date").select(F.to_date("event_time")),
+                    "install_date",
+                ),
+                lambda: refresh(
+                    "COHORT_MKT",
+                    marts.marketing_cohorts(cohorts),
+                    self._today(t.cohort_exports, "export_date").select(cohort_day),
+                    "cohort_date",
+                ),
+                lambda: refresh(
+                    "partners_by_date_report",
+                    partner.partner_daily_report(reports),
+                    partner.typed_partner_cells(self._today(t.partner_reports, "delivery_date")).select("report_date"),
+                    "report_date",
+                ),
+            ]
         )
-        refresh_mart(
-            spark,
-            wh.path("partners_by_date_report"),
-            partner.partner_daily_report(reports),
-            specs["partners_by_date_report"],
-            day,
-            days,
-            extra_rows=F.col("report_date").isin(report_days),
+        run_together([self._refresh_users, lambda: self._rebuild_devices(installs)])
+
+    def _refresh_users(self) -> None:
+        """Recompute the players who logged in or paid in the window, or whose registry row is of the day."""
+        games, spec = self.tables.games, config.MARTS["dim_user"]
+        facts = {
+            name: read_or_empty(self.spark, self.wh.path(name), rows.schema)
+            for name, rows in (
+                ("fact_login", marts.fact_login(self.tables.login_log)),
+                ("fact_transaction", marts.fact_transaction(self.tables.topups)),
+            )
+        }
+        registry, web_registry = self._registry("registry"), self._registry("web_registry")
+        player = ["account_id", "game_code"]
+        start = window_start(self.day, self.window)
+        active = (
+            facts["fact_login"].filter(F.col("login_date") >= start).select(*player)
+            .unionByName(facts["fact_transaction"].filter(F.col("topup_date") >= start).select(*player))
+            .unionByName(self._registered_today(registry, "export_date"))
+            .unionByName(self._registered_today(web_registry, "dt"))
+            .distinct()
+            .checkpoint(eager=True)
         )
+        logins, payments = (facts[name].join(active, player, "left_semi") for name in ("fact_login", "fact_transaction"))
+        web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
+        users = marts.dim_user(logins, payments, registry).filter(~F.col("game_code").isin(web_codes))
+        users = users.unionByName(marts.dim_user_cross_platform(logins, payments, registry, web_registry, games))
+        keyed_upsert(self.spark, self.wh.path("dim_user"), with_key_bucket(users, spec.key), spec.key, spec.partition_by)
+
+    def _registered_today(self, registry: DataFrame, day_column: str) -> DataFrame:
+        """Players whose stored registry row may be new: those of the day's file, or all where it keeps no day."""
+        rows = self._today(registry, day_column) if day_column in registry.columns else registry
+        return rows.select(F.col("user_id").cast("string").alias("account_id"), "game_code")
+
+    def _rebuild_devices(self, installs: DataFrame) -> None:
+        """Write the device mart anew: a registry upgrade can move any of a player's rows."""
+        games, spec = self.tables.games, config.MARTS["fact_device"]
+        web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
+        devices = marts.fact_device(installs, self._registry("registry"))
+        everything = devices.filter(~F.col("game_code").isin(web_codes)).unionByName(
+            marts.fact_device_cross_platform(devices, self._registry("web_registry"), games)
+        )
+        overwrite_partitions(with_key_bucket(everything, spec.key), self.wh.path("fact_device"), spec.partition_by, dynamic=False)
 
 
-def run_range(spark: SparkSession, tables: Tables, wh: Warehouse, first: date, last: date) -> None:
-    """Catch up the days [first, last] in one run; the tables equal running them one by one."""
-    land_days(spark, tables, wh, first, last)
-    stage_days(spark, tables, wh, first, last)
-    refresh_marts(spark, tables, wh, first, last)
-
+def run_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date, first: date | None = None) -> None:
+    """Run day D: check the configuration, land, stage, merge registries, refresh the marts.
 
-def run_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date) -> None:
-    """Run day D: land its rows, stage them, merge registries, refresh the marts."""
-    run_range(spark, tables, wh, day, day)
+    ``first`` catches up all days from then to D in one run, which leaves the same
+    tables as running them one by one.
+    """
+    run = DailyRun(spark, tables, wh, day, first)
+    run.land()
+    run.stage()
+    run.refresh()
 
 
 def data_days(tables: Tables) -> list[date]:
@@ -205,41 +245,32 @@ def data_days(tables: Tables) -> list[date]:
         .distinct()
         .orderBy("d")
     )
-    return [r.d for r in days.collect()]
+    return [r.d for r in days.collect() if r.d is not None]
 
 
 def mart_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rows per (mart, game) of the stored marts."""
-    parts = []
+    out = spark.createDataFrame([], "mart string, game_code string, rows long")
     for name in config.MARTS:
         stored = read_table(spark, wh.path(name))
         if stored is not None:
-            parts.append(stored.groupBy("game_code").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "game_code", "rows"))
-    out = parts[0]
-    for other in parts[1:]:
-        out = out.unionByName(other)
+            counts = stored.groupBy("game_code").agg(F.count(F.lit(1)).alias("rows"))
+            out = out.unionByName(counts.withColumn("mart", F.lit(name)))
     return out
 
 
-def daily_run_from_tables(spark: SparkSession, tables_dir: str, batch_days: int = 366) -> DataFrame:
-    """Run all days of the data in ascending order into a fresh warehouse; count mart rows.
+def daily_run_from_tables(spark: SparkSession, tables_dir: str, single_days: int = 1) -> DataFrame:
+    """Fill a fresh warehouse with every day of the data; count mart rows.
 
-    Days are caught up ``batch_days`` at a time (``batch_days=1`` is one run per day).
+    History is caught up in one run. The last ``single_days`` days then run one by
+    one on top of it, as a scheduler would.
     """
     tables = Tables(spark, tables_dir)
     wh = Warehouse(new_run_path(spark, "warehouse"))
     days = data_days(tables)
-    if days:
-        run_days(spark, tables_dir, wh.root, days[0], days[-1], batch_days)
+    history, recent = days[: max(0, len(days) - single_days)], days[max(0, len(days) - single_days) :]
+    if history:
+        run_day(spark, tables, wh, history[-1], history[0])
+    for day in recent:
+        run_day(spark, tables, wh, day)
     return mart_row_counts(spark, wh)
-
-
-def run_days(spark: SparkSession, tables_dir: str, warehouse: str, first: date, last: date, batch_days: int = 1) -> None:
-    """Run the days from ``first`` to ``last`` in order, ``batch_days`` per run (a backfill)."""
-    tables = Tables(spark, tables_dir)
-    wh = Warehouse(warehouse)
-    start = first
-    while start <= last:
-        end = min(last, start + timedelta(days=batch_days - 1))
-        run_range(spark, tables, wh, start, end)
-        start = end + timedelta(days=1)

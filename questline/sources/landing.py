@@ -7,7 +7,7 @@
 * Partner report deliveries land by (game, platform, delivery day).
 * The web feed is copied day by day into a store partitioned by ``dt``.
 
-Scans name partition values as filters, so Spark lists and reads only the
+Scans of one game or day name it in the path, so Spark lists and reads only the
 matching folders.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from questline.functions import clean
 from questline.operators.layout import rebalanced
+from questline.operators.upsert import with_text_partitions
 
 IN_APP_EVENTS = "in_app_events"
 INSTALLS = "installs"
@@ -50,11 +51,23 @@ def land_raw_report(rows: DataFrame, root: str, report_kind: str) -> None:
     _overwrite_partitions(landed, root, RAW_REPORT_PARTITIONS)
 
 
-def read_landed_kind(spark: SparkSession, root: str, report_kind: str) -> DataFrame | None:
-    """All landed rows of one report kind (None when nothing has landed)."""
-    pattern = f"{root.rstrip('/')}/game_code=*/report_platform=*/report_kind={report_kind}"
+def read_landed_kind(
+    spark: SparkSession,
+    root: str,
+    report_kind: str,
+    game_code: str | None = None,
+    export_date: date | str | None = None,
+) -> DataFrame | None:
+    """Landed rows of one report kind, of one game or export day if given (None when nothing has landed).
+
+    Game and day are part of the path, so only their folders are listed.
+    """
+    folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    game = "game_code=*" if game_code is None else folder("game_code", game_code)
+    day = "export_date=*" if export_date is None else f"export_date={export_date}"
+    pattern = f"{root.rstrip('/')}/{game}/report_platform=*/report_kind={report_kind}/traffic=*/{day}"
     try:
-        return spark.read.option("basePath", root).parquet(pattern)
+        return with_text_partitions(spark.read.option("basePath", root), pattern)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
@@ -93,13 +106,9 @@ def scan_landing(
     Rows are tagged with the path of the file they came from. A game or day
     given as None means all of them. Returns None when nothing has landed.
     """
-    landed = read_landed_kind(spark, root, report_kind)
+    landed = read_landed_kind(spark, root, report_kind, game_code, export_date)
     if landed is None:
         return None
-    if game_code is not None:
-        landed = landed.filter(F.col("game_code") == F.lit(game_code))
-    if export_date is not None:
-        landed = landed.filter(F.col("export_date") == F.lit(export_date).cast("date"))
     return landed.select(
         "game_code",
         F.col("report_platform").alias("platform"),
@@ -118,7 +127,7 @@ def land_partner_reports(reports: DataFrame, root: str) -> None:
 
 
 def landed_partner_counts(spark: SparkSession, root: str) -> DataFrame:
-    landed = spark.read.parquet(root)
+    landed = with_text_partitions(spark.read, root)
     return landed.groupBy(*PARTNER_PARTITIONS, "report_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -134,3 +143,13 @@ def copy_feed_days(feed: DataFrame, store: str, days: Sequence[date | str] | Non
 def read_feed_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored feed; days landed with extra columns are merged into one schema."""
     return spark.read.option("mergeSchema", "true").parquet(store)
+
+
+def read_feed_day(spark: SparkSession, store: str, day: date | str) -> DataFrame | None:
+    """One day of the stored feed, from its own folder (None when it has not landed)."""
+    try:
+        return spark.read.option("basePath", store).parquet(f"{store.rstrip('/')}/dt={day}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
