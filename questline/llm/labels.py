@@ -12,24 +12,29 @@ def fold(id_col: Column, folds: int) -> Column:
     return F.pmod(F.crc32(id_col.cast("string").cast("binary")), F.lit(folds))
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int) -> pd.DataFrame:
-    """About ``per_label`` rows of every label value, at most ``max_chars`` of text in all.
+def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, per_label: int, max_chars: int) -> pd.DataFrame:
+    """(id, text, label) of about ``per_label`` documents of every label value, ``max_chars`` characters in all.
 
-    ``rows`` holds ``id``, ``text`` and the label. A row is in if the hash of its id
-    and text is low enough, so the sample does not depend on how Spark deals the
-    rows. One fit may use less text than the classifier scores; scoring never does.
+    ``docs`` holds ``id`` and ``text``, ``marks`` holds ``id`` and the label. Ids are
+    drawn from ``marks`` by their hash, so the sample does not depend on how Spark
+    deals the rows. Only the drawn ids, whose number the arguments bound, travel to
+    the documents; texts stay where they are. Documents are taken in the order of
+    their hash until a label's share of the characters is used up.
     """
-    usable = rows.filter(F.col("text").isNotNull() & F.col(label).isNotNull())
-    counts = {
-        r[label]: (r["n"], r["chars"])
-        for r in usable.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars")).collect()
-    }
+    marks = marks.select("id", label).filter(F.col("id").isNotNull() & F.col(label).isNotNull())
+    counts = {r[label]: r["n"] for r in marks.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return pd.DataFrame({"id": [], "text": [], label: []})
-    share = max_chars / len(counts)
+    ticket = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     rate = F.lit(0.0)
-    for value, (n, chars) in counts.items():
-        rate = F.when(F.col(label) == value, min(1.0, per_label / n, share / max(chars, 1))).otherwise(rate)
-    ticket = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = usable.filter(ticket < rate).select("id", "text", label).toPandas()
+    for value, n in counts.items():
+        rate = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(rate)
+    drawn = marks.withColumn("ticket", ticket).filter(F.col("ticket") < rate).distinct()
+    rows = docs.select("id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(drawn), "id")
+    sizes = rows.select(label, "ticket", F.length("text").alias("chars")).toPandas().sort_values("ticket", kind="stable")
+    within = sizes[sizes.groupby(label)["chars"].cumsum() <= max_chars / len(counts)]
+    last = F.lit(-1.0)
+    for value, highest in within.groupby(label)["ticket"].max().items():
+        last = F.when(F.col(label) == F.lit(value), float(highest)).otherwise(last)
+    chosen = rows.filter(F.col("ticket") <= last).select("id", "text", label).toPandas()
     return chosen.sort_values(["id", "text"], kind="stable", ignore_index=True)

@@ -119,9 +119,10 @@ class ContextTrees:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum())
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; ``labelled`` holds ``id``, ``text`` and ``lang``."""
-    sample = labelled_sample(labelled, "lang", SAMPLE_PER_LANGUAGE, SAMPLE_CHARS)
+def identify_language(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``; ``marks`` holds ``id`` and ``lang`` of the documents to learn from."""
+    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = labelled_sample(known, marks, "lang", SAMPLE_PER_LANGUAGE, SAMPLE_CHARS)
     texts = {lang: [t.encode() for t in own] for lang, own in sample.groupby("lang")["text"]}
     if not texts:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -144,6 +145,6 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; one fold of three is held out of the fit."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
-    labelled = docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang")
-    predicted = identify_language(docs.select("doc_id", "text"), labelled)
+    marks = docs.filter(~held_out).select(F.col("doc_id").alias("id"), "lang")
+    predicted = identify_language(docs.select("doc_id", "text"), marks)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -186,12 +186,13 @@ def fit_line_field(texts: list[bytes], good: np.ndarray) -> LineField | None:
     return LineField(weights, agree, float(slope), float(offset))
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score: str = "score") -> DataFrame:
+def score_documents(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_col: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with a quality score from 0 (bad) to 1 (good).
 
-    ``labelled`` holds ``id``, ``text`` and ``quality`` (1 for good, 0 for bad).
+    ``marks`` holds ``id`` and ``quality`` (1 for good, 0 for bad) of the documents to learn from.
     """
-    sample = labelled_sample(labelled, "quality", SAMPLE_PER_LABEL, SAMPLE_CHARS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = labelled_sample(texts, marks, "quality", SAMPLE_PER_LABEL, SAMPLE_CHARS)
     field = fit_line_field([t.encode() for t in sample["text"]], sample["quality"].to_numpy(dtype=int))
     if field is None:
         return docs.withColumn(score, F.lit(0.5))
@@ -204,16 +205,15 @@ def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text"
     return docs.withColumn(score, quality(F.col(text_col).cast("binary")))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(id, text, quality) of the labelled documents outside the held-out fold."""
-    rows = docs.select(F.col("doc_id").alias("id"), "text").filter(fold(F.col("id"), FOLDS) != HELD_OUT)
-    return rows.join(labels.select(F.col("doc_id").alias("id"), "quality"), "id")
+def learnable(labels: DataFrame) -> DataFrame:
+    """(id, quality) of the labels outside the held-out fold."""
+    return labels.select(F.col("doc_id").alias("id"), "quality").filter(fold(F.col("id"), FOLDS) != HELD_OUT)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; one fold of three is held out of the fit."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    scored = score_documents(docs.select("doc_id", "text"), labelled_documents(docs, labels))
+    scored = score_documents(docs.select("doc_id", "text"), learnable(labels))
     return scored.select(
         "doc_id",
         (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"),
@@ -224,5 +224,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, unchanged."""
-    scored = score_documents(docs, labelled_documents(docs, labels), score="quality_score_")
+    scored = score_documents(docs, learnable(labels), score="quality_score_")
     return scored.filter(F.col("quality_score_") >= GOOD).select(*docs.columns)

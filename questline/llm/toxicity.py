@@ -167,12 +167,13 @@ def fit_classifier(texts: list[str], label: np.ndarray) -> TermClassifier | None
     return TermClassifier(dict(zip(names, fitted[:-2].tolist(), strict=True)), float(fitted[-2]), float(fitted[-1]))
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score: str = "score") -> DataFrame:
+def score_documents(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_col: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with a toxicity score from 0 to 1.
 
-    ``labelled`` holds ``id``, ``text`` and ``toxic`` (1, 0, or -1 where unknown).
+    ``marks`` holds ``id`` and ``toxic`` (1, 0, or -1 where unknown) of the documents to learn from.
     """
-    sample = labelled_sample(labelled, "toxic", SAMPLE_PER_LABEL, SAMPLE_CHARS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = labelled_sample(texts, marks, "toxic", SAMPLE_PER_LABEL, SAMPLE_CHARS)
     model = fit_classifier(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=int))
     if model is None:
         return docs.withColumn(score, F.lit(0.0))
@@ -189,11 +190,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; one fold of four is held out of the fit."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
-    labelled = (
+    marks = (
         docs.filter(~held_out)
-        .select("doc_id", "text")
+        .select("doc_id")
         .join(labels.select("doc_id", "toxic"), "doc_id", "left")
-        .select(F.col("doc_id").alias("id"), "text", F.coalesce("toxic", F.lit(UNLABELLED)).alias("toxic"))
+        .select(F.col("doc_id").alias("id"), F.coalesce("toxic", F.lit(UNLABELLED)).alias("toxic"))
     )
-    scored = score_documents(docs.select("doc_id", "text"), labelled)
+    scored = score_documents(docs.select("doc_id", "text"), marks)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -40,22 +40,23 @@ ODD_TEXTS = [None, "", "\n\n", "12 34 !!", "a", "long words " * 20000]
 
 
 def _frames(spark, labelled):
-    train = spark.createDataFrame(labelled[:280], "id long, text string, lang string, quality int, toxic int")
-    test = [(i, text) for i, text, *_ in labelled[280:]] + [(1000 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    """(marks to learn from, documents): all made-up texts, unusual ones, and two rows twice."""
+    marks = spark.createDataFrame([(i, *row) for i, _, *row in labelled[:280]], "id long, lang string, quality int, toxic int")
+    docs = [(i, text) for i, text, *_ in labelled] + [(1000 + i, t) for i, t in enumerate(ODD_TEXTS)]
     # the column score clashes with the added one
-    return train, spark.createDataFrame([(*row, "mine") for row in test + test[:2]], "id long, text string, score string")
+    return marks, spark.createDataFrame([(*row, "mine") for row in docs + docs[-2:]], "doc_id long, text string, score string")
 
 
 @pytest.mark.parametrize("module, column", [(quality, 3), (toxicity, 4)])
 def test_held_out_accuracy(spark, labelled, module, column):
-    train, test = _frames(spark, labelled)
-    scored = module.score_documents(test, train).collect()
-    assert len(scored) == test.count()
+    marks, docs = _frames(spark, labelled)
+    scored = module.score_documents(docs, marks).collect()
+    assert len(scored) == docs.count()
     assert all(0 <= r.score <= 1 for r in scored)
     truth = {row[0]: row[column] for row in labelled[280:]}
-    right = [(r.score >= 0.5) == bool(truth[r.id]) for r in scored if r.id in truth]
+    right = [(r.score >= 0.5) == bool(truth[r.doc_id]) for r in scored if r.doc_id in truth]
     assert np.mean(right) > 0.95
-    unlabelled = module.score_documents(test, train.limit(0)).collect()
+    unlabelled = module.score_documents(docs, marks.limit(0)).collect()
     assert len({r.score for r in unlabelled}) == 1
 
 
@@ -72,13 +73,13 @@ def test_line_marginals_match_enumeration():
 
 
 def test_language_of_held_out_texts(spark, labelled):
-    train, test = _frames(spark, labelled)
-    found = {r.id: r for r in language_id.identify_language(test, train).collect()}
+    marks, docs = _frames(spark, labelled)
+    found = {r.doc_id: r for r in language_id.identify_language(docs, marks).collect()}
     truth = {row[0]: row[2] for row in labelled[280:]}
     assert np.mean([found[i].lang_pred == lang for i, lang in truth.items()]) > 0.97
     assert [found[1000 + i].lang_pred for i in range(4)] == ["und"] * 4
     assert found[1004].lang_pred in ("de", "en")
-    nothing = language_id.identify_language(test, train.limit(0)).collect()
+    nothing = language_id.identify_language(docs, marks.limit(0)).collect()
     assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
 
 
