@@ -24,8 +24,9 @@ an id lose nothing and take nothing from others.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -42,6 +43,8 @@ GRAM = 16
 SHALLOW = 16
 CONTEXTS_AT_ONCE = 50_000
 BYTES_AT_ONCE = 1 << 22
+PLACE_BITS = np.uint64((1 << 23) - 1)
+PORTIONS = 2
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -67,18 +70,24 @@ def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """(places, gram hashes) of the anchors of a text."""
+    """(gram hashes, packed places) of the anchors of a text.
+
+    A window's anchor is its first gram of smallest hash. A packed place holds where
+    the first window that chose the anchor starts, how far behind that the anchor
+    lies, and how many more windows in a row chose it.
+    """
     width = length - GRAM + 1
-    places, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-    for start in range(0, len(text) - length + 1, BYTES_AT_ONCE):
-        hashes = gram_hashes(np.frombuffer(text, np.uint8, count=min(len(text) - start, BYTES_AT_ONCE + length - 1), offset=start))
-        edge = np.zeros(width - 1, dtype=np.uint64)
-        smallest = np.concatenate([edge, _slide(np.minimum, hashes, width), edge])
-        at = np.flatnonzero(_slide(np.maximum, smallest, width) == hashes)
-        places.append(at + start)
-        found.append(hashes[at])
-    place, first = np.unique(np.concatenate(places), return_index=True)
-    return place, np.concatenate(found)[first]
+    grams, places = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for offset in range(0, len(text) - length + 1, BYTES_AT_ONCE):
+        part = np.frombuffer(text, np.uint8, count=min(len(text) - offset, BYTES_AT_ONCE + length - 1), offset=offset)
+        hashes = gram_hashes(part)
+        ranked = (hashes & ~PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
+        chosen = (_slide(np.minimum, ranked, width) & PLACE_BITS).astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+        more = np.diff(np.append(first, len(chosen))) - 1
+        grams.append(hashes[chosen[first]])
+        places.append((first + offset) << 12 | (chosen[first] - first) << 6 | more)
+    return np.concatenate(grams), np.concatenate(places)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -212,7 +221,7 @@ def _search_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         return batch
 
     for batch in batches:
-        for h, context, at, doc, place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for h, context, at, doc, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if h != gram:
                 if len(group) > 1:
                     chunk += group
@@ -221,11 +230,11 @@ def _search_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
                 gram, group = h, []
             if group and group[-1][:2] == (context, at):
                 if group[-1][2] == doc:
-                    group[-1][3].append(place)
-                elif len(context) >= length:  # an earlier document has all of this
-                    spans.append((doc, place - at, place - at + len(context)))
+                    group[-1][3].append(start + at)
+                else:  # an earlier document has all of this
+                    spans.append((doc, start, start + len(context)))
             else:
-                group.append((context, at, doc, [place]))
+                group.append((context, at, doc, [start + at]))
         yield emit()
     if len(group) > 1:
         chunk += group
@@ -234,63 +243,77 @@ def _search_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     yield emit()
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does when their plans are collected."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each step's shuffle files once its checkpoint is written."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """(id, spans): byte ranges of each document that earlier documents already hold; only documents with any."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).filter(
-        F.col("id").isNotNull() & (F.octet_length("text") >= length)
-    )
+    with short_lived_shuffles(spark):
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).filter(
+            F.col("id").isNotNull() & (F.octet_length("text") >= length)
+        )
+        shared = _shared_anchors(texts, length).checkpoint(eager=True)
+        portions = [_portion_spans(texts, shared, length, i).checkpoint(eager=True) for i in range(PORTIONS)]
+        spans = reduce(DataFrame.unionByName, portions).groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        found = spans.select(F.col("id").alias(id_col), F.array_sort("spans").alias("spans"))
+        return found.checkpoint(eager=True)
+
+
+def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
+    """(id, places): each document's anchors whose gram also occurs in another document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, column in ((b.column(0), b.column(1)) for b in (batch.slice(i, 256) for i in range(0, len(batch), 256))):
-                found = [anchors(t.as_py(), length) for t in column]
-                n = [len(place) for place, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([h for _, h in found]).view(np.int64)),
-                        pa.array(np.repeat(ids.to_numpy(), n)),
-                        pa.array(np.concatenate([place for place, _ in found]).astype(np.int32)),
-                    ],
-                    ["gram", "id", "place"],
-                )
+            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
+                found = [anchors(text.as_py(), length) for text in part.column(1)]
+                ids = np.repeat(part.column(0).to_numpy(), [len(grams) for grams, _ in found])
+                grams, places = (np.concatenate(column) for column in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(ids), pa.array(places)], ["gram", "id", "place"])
 
     gram = Window.partitionBy("gram")
-    shared = (
-        texts.mapInArrow(find, "gram long, id long, place int")
+    return (
+        texts.mapInArrow(find, "gram long, id long, place long")
         .withColumns({"first": F.min("id").over(gram), "last": F.max("id").over(gram)})
         .filter("first < last")
         .groupBy("id")
         .agg(F.collect_set("place").alias("places"))
-        .checkpoint(eager=True)
     )
-    _release_shuffles(spark)
 
-    before = F.least(F.col("place"), F.lit(length - GRAM))
+
+def _portion_spans(texts: DataFrame, shared: DataFrame, length: int, portion: int) -> DataFrame:
+    """(id, spans) found around one portion of the shared grams.
+
+    Portions keep the text around anchors that is on disk at a time below the size
+    of the corpus.
+    """
+    start, at = F.shiftright("place", 12).cast("int"), F.shiftright("place", 6).bitwiseAND(63).cast("int")
     contexts = (
         texts.join(shared, "id")
         .select("id", "text", F.explode("places").alias("place"))
         .select(
-            F.xxhash64(F.substring("text", F.col("place") + 1, F.lit(GRAM))).alias("gram"),
-            F.substring("text", F.col("place") - before + 1, before + length).alias("context"),
-            before.alias("at"),
+            F.xxhash64(F.substring("text", start + at + 1, F.lit(GRAM))).alias("gram"),
+            F.substring("text", start + 1, F.col("place").bitwiseAND(63).cast("int") + length).alias("context"),
+            at.alias("at"),
             "id",
-            "place",
+            start.alias("start"),
         )
+        .filter(F.pmod(F.shiftright("gram", 40), F.lit(PORTIONS)) == portion)
         .repartition("gram")
         .sortWithinPartitions("gram", "context", "at", "id")
     )
     spans = contexts.mapInArrow(lambda batches: _search_contexts(batches, length), "id long, start int, stop int")
-    found = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")).checkpoint(eager=True)
-    _release_shuffles(spark)
-    return found.withColumnRenamed("id", id_col)
+    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
