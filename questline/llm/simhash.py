@@ -90,7 +90,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
 def spanning_links(values: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links that connect the distinct ``values`` just as all pairs within the radius would."""
     left, right = [], []
-    waiting = values
+    waiting = values.view(np.uint64)  # numpy counts the bits of a signed number's absolute value
     while len(waiting) > 1:
         reached, waiting = [waiting[:1]], waiting[1:]
         while reached and len(waiting):
@@ -98,8 +98,8 @@ def spanning_links(values: np.ndarray, max_bits: int) -> tuple[list[np.ndarray],
                 near = np.bitwise_count(waiting ^ value) <= max_bits
                 if near.any():
                     found = waiting[near]
-                    left.append(np.full(len(found), value))
-                    right.append(found)
+                    left.append(np.full(len(found), value).view(np.int64))
+                    right.append(found.view(np.int64))
                     reached.append(found)
                     waiting = waiting[~near]
     return left, right

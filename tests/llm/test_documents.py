@@ -77,6 +77,14 @@ def test_large_buckets_are_split_without_losing_links(spark, monkeypatch):
     assert all((a ^ b).bit_count() <= 4 for a, b in links)
 
 
+def test_links_count_the_highest_bit_like_any_other():
+    top = -(1 << 63)
+    prints = np.array([0, top | 1, top | 0b111, top | 0b1111 << 20, 0b11111 << 30])
+    left, right = simhash.spanning_links(prints, 4)
+    links = zip(np.concatenate(left).tolist(), np.concatenate(right).tolist(), strict=True)
+    assert sorted(links) == [(0, top | 1), (0, top | 0b111)]
+
+
 def test_repeated_passages_match_brute_force(spark, corpus):
     seen, expected = set(), {}
     for doc_id, text, *_ in corpus:
