@@ -4,9 +4,11 @@ Follows the design of SPANN (Chen et al., 2021). A bounded sample of the vectors
 halved again and again, at the median, until the pieces are small: their means are
 the centroids of lists of about equal length. Every vector joins the list of its
 nearest centroid, and a vector near a boundary also joins the neighbouring lists.
-The centroids stay in memory as a neighbour graph that is searched best-first. A
+The centroids, at most ``MAX_LISTS``, stay in memory, and every vector is compared
+with all of them: a walk along a neighbour graph can end in the wrong cluster. A
 query reads the lists whose centroid is at most ``SEARCH_RATIO`` times as far as
-the nearest: a few where the data is clustered, many where distances are flat.
+the nearest, and at least the ``SEARCH_LISTS`` nearest lists: in a tight cluster the
+ratio alone would stop at one or two. Where distances are flat it reads many.
 
 All vectors are indexed; only the centroids come from the sample. Lists are cut
 into blocks of vectors and of queries, so a vector that occurs very often or a
@@ -21,7 +23,7 @@ vectors exist. All vectors must have the same length.
 
 from __future__ import annotations
 
-import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +40,8 @@ SAMPLE_PER_LIST = 64
 COPIES = 4
 BOUNDARY_RATIO = 1.15
 SEARCH_RATIO = 1.15
-GRAPH_DEGREE = 16
-SEARCH_WIDTH = 24
+SEARCH_LISTS = 32
+VECTORS_AT_ONCE = 256
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 2048
 
@@ -70,41 +72,23 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return np.array(pieces)
 
 
-class CentroidGraph:
-    """Centroids linked to their nearest ones, searched best-first."""
-
-    def __init__(self, centroids: np.ndarray):
-        self.centroids = centroids
-        links: list[set[int]] = [{(i + 1) % len(centroids)} for i in range(len(centroids))]
-        for i, centroid in enumerate(centroids):
-            near = np.argsort(np.square(centroids - centroid).sum(axis=1), kind="stable")[: GRAPH_DEGREE + 1]
-            for j in near.tolist():
-                links[i].add(j)
-                links[j].add(i)
-        self.links = [np.array(sorted(own - {i}), dtype=np.int64) for i, own in enumerate(links)]
-
-    def distances(self, vector: np.ndarray, lists: np.ndarray) -> list[float]:
-        return np.sqrt(np.square(self.centroids[lists] - vector).sum(axis=1)).tolist()
-
-    def search(self, vector: np.ndarray, ratio: float) -> list[tuple[float, int]]:
-        """(distance, list) of the lists within ``ratio`` times the nearest distance, nearest first."""
-        seen = np.zeros(len(self.centroids), dtype=bool)
-        seen[0] = True
-        waiting = [(self.distances(vector, np.array([0]))[0], 0)]
-        found: list[tuple[float, int]] = []
-        best, width = waiting[0][0], [-waiting[0][0]]
-        while waiting:
-            distance, at = heapq.heappop(waiting)
-            if distance > ratio * best and len(width) == SEARCH_WIDTH and distance > -width[0]:
-                break
-            found.append((distance, at))
-            fresh = self.links[at][~seen[self.links[at]]]
-            seen[fresh] = True
-            for d, i in zip(self.distances(vector, fresh), fresh.tolist(), strict=True):
-                heapq.heappush(waiting, (d, i))
-                best = min(best, d)
-                (heapq.heappush if len(width) < SEARCH_WIDTH else heapq.heappushpop)(width, -d)
-        return sorted(f for f in found if f[0] <= ratio * best)
+def near_lists(centroids: np.ndarray, vectors: np.ndarray, ratio: float, least: int = 1, most: int | None = None) -> Iterator[np.ndarray]:
+    """For each vector the lists within ``ratio`` times the nearest centroid's distance, nearest first.
+
+    It gets the ``least`` nearest lists even if they are farther, and never more than ``most``.
+    """
+    length = np.square(centroids).sum(axis=1)
+    for part in (vectors[i : i + VECTORS_AT_ONCE] for i in range(0, len(vectors), VECTORS_AT_ONCE)):
+        own = np.square(part).sum(axis=1)
+        squares = np.maximum(0, length - 2 * (part @ centroids.T) + own[:, None])
+        limits = ratio * ratio * squares.min(axis=1) + 1e-12 * (length.max() + own)  # rounding separates no equal centroids
+        if 1 < least <= len(centroids):
+            limits = np.maximum(limits, np.partition(squares, least - 1, axis=1)[:, least - 1])
+        if most and most < len(centroids):
+            limits = np.minimum(limits, np.partition(squares, most - 1, axis=1)[:, most - 1])
+        for row, limit in zip(squares, limits, strict=True):
+            near = np.flatnonzero(row <= limit)
+            yield near[np.argsort(row[near], kind="stable")][:most]
 
 
 def nearest_in_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -128,18 +112,16 @@ def nearest_in_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd
     return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def _listed(rows: DataFrame, graph, ratio: float, copies: int | None, sizes=None, enough: int = 0) -> DataFrame:
+def _listed(rows: DataFrame, centroids, ratio: float, least: int = 1, most: int | None = None, sizes=None, enough: int = 0) -> DataFrame:
     """(list, id, vector) for every list that a vector belongs to or searches."""
 
     @F.pandas_udf("array<int>")
     def lists(column: pd.Series) -> pd.Series:
-        def choose(vector: np.ndarray) -> list[int]:
-            near = [i for _, i in graph.value.search(np.asarray(vector, dtype=np.float64), ratio)][:copies]
-            if sizes is not None and sum(sizes.value[i] for i in near) < enough:
-                near = list(range(len(sizes.value)))
-            return near
-
-        return pd.Series([choose(v) for v in column])
+        vectors = np.stack(column).astype(np.float64) if len(column) else np.zeros((0, centroids.value.shape[1]))
+        chosen = near_lists(centroids.value, vectors, ratio, least, most)
+        if sizes is not None:
+            chosen = (near if sizes.value[near].sum() >= enough else np.arange(len(sizes.value)) for near in chosen)
+        return pd.Series(list(chosen), dtype=object)
 
     return rows.select(F.explode(lists("vector")).alias("list"), "id", "vector")
 
@@ -167,14 +149,16 @@ def nearest_neighbours(
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     context = spark.sparkContext
-    graph = context.broadcast(CentroidGraph(balanced_centroids(np.stack(sample["vector"]).astype(np.float64), lists)))
-    n_lists = len(graph.value.centroids)
+    centroids = context.broadcast(balanced_centroids(np.stack(sample["vector"]).astype(np.float64), lists))
+    n_lists = len(centroids.value)
 
-    postings = _listed(rows, graph, BOUNDARY_RATIO, COPIES).checkpoint(eager=True)
+    postings = _listed(rows, centroids, BOUNDARY_RATIO, most=COPIES).checkpoint(eager=True)
     sizes = np.zeros(n_lists, dtype=np.int64)
     for r in postings.groupBy("list").count().collect():  # one row per list, MAX_LISTS at most
         sizes[r["list"]] = r["count"]
-    searched = _listed(wanted, graph, SEARCH_RATIO, None, context.broadcast(sizes.tolist()), (k + 1) * COPIES).checkpoint(eager=True)
+    searched = _listed(
+        wanted, centroids, SEARCH_RATIO, SEARCH_LISTS, sizes=context.broadcast(sizes), enough=(k + 1) * COPIES
+    ).checkpoint(eager=True)
     asked = {r["list"]: r["count"] for r in searched.groupBy("list").count().collect()}
 
     def blocks(counts, size: int) -> Column:

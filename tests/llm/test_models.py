@@ -118,6 +118,18 @@ def test_vector_search_recall_ties_and_odd_rows(spark):
     assert {r.query_id for r in found} == set(range(0, 3000, 100))
 
 
+def test_vector_search_finds_the_right_cluster_among_many_lists(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    centres, spread = 3 * rng.normal(size=(5, 8)), np.where(np.arange(8) < 3, 1, 0.05)
+    x = (centres[rng.integers(0, 5, 6000)] + spread * rng.normal(size=(6000, 8))).astype(np.float32).astype(np.float64)
+    monkeypatch.setattr(vector_search, "LIST_LENGTH", 20)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 120 = 0")).collect()
+    truth = {(q, int(i)) for q in range(0, 6000, 120) for i in np.square(x - x[q]).sum(axis=1).argsort()[1:11]}
+    assert len(found) == len(truth)
+    assert len(truth & {(r.query_id, r.vec_id) for r in found}) >= 0.97 * len(truth)
+
+
 def test_few_vectors_are_all_neighbours(spark):
     vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<float>")
     found = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
