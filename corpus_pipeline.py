@@ -13,7 +13,8 @@ Stages, and what they do with unusual rows:
   without an id all stay.
 * decontamination: documents with too many words from benchmark items go.
 * mixing: sources weigh 1, 2 and 3 in turn; documents come as often as the mix
-  takes them, to the nearest whole copy, so one without words is left out.
+  takes them, a part of a copy being rounded up or down by a seeded draw; one
+  without words is left out.
 * sharding: rows with equal ids share a shard.
 
 An empty table passes through every stage.

@@ -157,7 +157,11 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix as documents: each row as often as the mix takes it, to the nearest whole copy."""
+    """The mix as documents: each row as often as the mix takes it, in whole copies.
+
+    A part of a copy becomes a whole one with a chance of its size, drawn by a seeded
+    hash of the document, so the words expected of a source are those the mix takes.
+    """
     sized = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col(id_col).alias("doc_id"),
@@ -165,5 +169,6 @@ def take_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         word_count(F.col(text_col)).alias("size"),
     )
     mixed = mix_sources(sized, source_shares(sized))
-    copies = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
+    draw = F.pmod(F.xxhash64(F.lit(SEED + 1), "doc_id", F.col("row")[text_col]), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.floor(F.col("taken") / F.greatest(F.col("size"), F.lit(1)) + draw).cast("int")
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).select("row.*")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from functools import partial
 
 import corpus_pipeline
 import numpy as np
@@ -187,6 +189,16 @@ def test_mix_meets_capped_targets(spark):
     assert sorted(map(repr, again)) == sorted(map(repr, mixed))
 
 
+def test_sources_of_long_documents_stay_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "mix_sources", partial(mixing.mix_sources, shard_words=200))
+    counts = {"a": 100, "b": 60, "c": 80}  # the mix takes 0.4 of the words of a
+    rows = [(i, f"{i} " * 200, None, s, None) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
+    taken = Counter(r.source for r in mixing.take_documents(spark.createDataFrame(rows, DOCS)).collect())
+    assert taken["a"] == pytest.approx(40, abs=12)
+    assert taken["b"] == pytest.approx(80, abs=12)
+    assert taken["c"] == pytest.approx(120, abs=12)
+
+
 def test_appended_shard_takes_rows_only_into_itself(spark):
     keys = np.arange(5000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     before, after = sharding.jump_hash(keys, 16), sharding.jump_hash(keys, 17)
