@@ -1,12 +1,13 @@
 """Mix the sources of a corpus to target weights, counted in words.
 
-The corpus is dealt into shards of about equal size. In every shard the words to
-take are split into equal blocks, and Sainte-Laguë apportionment hands the blocks
-to the sources: the next block goes to the source with the highest quotient
-votes / (2 x seats + 1). That gives each source a whole number of blocks per
-shard. A source's documents stand in a seeded order; its quota takes them from
-the front, round after round, so a quota of twice the source's words takes every
-document twice.
+Sainte-Laguë apportionment hands the words to take to the sources, over the whole
+corpus: the next word goes to the source with the highest quotient
+votes / (2 x seats + 1). The corpus is dealt into shards of about equal size, and
+each source's words go to its shards in proportion to what they hold of it; the
+remainder of one shard is carried to the next, so no source loses words however
+many shards there are. In a shard a source's documents stand in a seeded order; its
+quota takes them from the front, round after round, so a quota of twice the
+source's words takes every document twice.
 
 Defined cases: a NULL text has no words and nothing is taken from it; NULL is a
 source of its own; rows that repeat an id are documents of their own; an empty
@@ -18,7 +19,6 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from questline.sources.tables import read_table
 
 MAX_REPEATS = 3
-BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
 SEED = 7
 
@@ -81,16 +80,23 @@ def sainte_lague(votes: list[float], seats: int) -> list[int]:
     return won
 
 
-def _quotas(cells: DataFrame, block_words: int) -> DataFrame:
-    """(shard, rank, cell_words, quota) in words, from the words of each source in each shard."""
+def word_quotas(shares: list[SourceShare], max_repeats: int = MAX_REPEATS) -> list[int]:
+    """Whole words to take from each source, none above ``max_repeats`` times its size."""
+    targets = [s.target for s in shares]
+    return [min(won, max_repeats * s.size) for won, s in zip(sainte_lague(targets, round(sum(targets))), shares, strict=True)]
 
-    def apportion(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("rank")
-        votes = (shard["cell_words"] * shard["rate"]).tolist()
-        blocks = sainte_lague(votes, round(sum(votes) / block_words))
-        return shard.assign(quota=[b * block_words for b in blocks])[["shard", "rank", "cell_words", "quota"]]
 
-    return cells.groupBy("shard").applyInPandas(apportion, "shard int, rank int, cell_words long, quota long")
+def _shard_quotas(cells: DataFrame) -> DataFrame:
+    """(shard, rank_, cell_words, quota): each source's words to take, dealt to its shards.
+
+    ``cells`` holds the words of each source in each shard, about one row per
+    ``SHARD_WORDS`` words and source.
+    """
+    upto = Window.partitionBy("rank_").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = cells.withColumn("upto", F.sum("cell_words").over(upto))
+    due = "cast({} as decimal(19, 0)) * cast(source_quota as decimal(18, 0)) div greatest(source_size, 1)"  # beyond a long
+    quota = F.expr(due.format("upto")) - F.expr(due.format("(upto - cell_words)"))
+    return running.select("shard", "rank_", "cell_words", quota.alias("quota"))
 
 
 def mix_sources(
@@ -100,7 +106,6 @@ def mix_sources(
     source_col: str = "source",
     size_col: str = "size",
     max_repeats: int = MAX_REPEATS,
-    block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -111,8 +116,8 @@ def mix_sources(
     """
     spark = docs.sparkSession
     shards = max(1, -(-sum(s.size for s in shares) // shard_words))
-    schema = "source_ string, rank_ int, source_size_ long, target_ double, rate_ double"
-    table = [(s.source, i, s.size, s.target, s.target / s.size if s.size else 0.0) for i, s in enumerate(shares)]
+    schema = "source_ string, rank_ int, source_size_ long, target_ double, source_quota_ long"
+    table = [(s.source, i, s.size, s.target, q) for i, (s, q) in enumerate(zip(shares, word_quotas(shares, max_repeats), strict=True))]
     columns = docs.columns
     order = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{size_col}`"))
     rows = docs.select(
@@ -124,10 +129,12 @@ def mix_sources(
     # one row per source that the caller lists, so this side is as small as the list
     known = F.broadcast(spark.createDataFrame(table, T._parse_datatype_string(schema)))
     rows = rows.join(known, F.col("source").eqNullSafe(F.col("source_")))
-    cells = rows.groupBy("shard", F.col("rank_").alias("rank")).agg(
-        F.sum("words").alias("cell_words"), F.first("rate_").alias("rate")
+    cells = rows.groupBy("shard", "rank_").agg(
+        F.sum("words").alias("cell_words"),
+        F.first("source_size_").alias("source_size"),
+        F.first("source_quota_").alias("source_quota"),
     )
-    quotas = _quotas(cells, block_words).withColumnRenamed("rank", "rank_")
+    quotas = _shard_quotas(cells)
     front = Window.partitionBy("shard", "rank_").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("words").over(front), F.lit(0))).join(quotas, ["shard", "rank_"])
     quota = F.least(F.col("quota"), max_repeats * F.col("cell_words"))

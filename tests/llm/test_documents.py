@@ -189,6 +189,15 @@ def test_mix_meets_capped_targets(spark):
     assert sorted(map(repr, again)) == sorted(map(repr, mixed))
 
 
+def test_small_sources_meet_their_target_over_many_shards(spark):
+    sources = ["small"] * 100 + ["large"] * 2000
+    docs = spark.createDataFrame([(i, s, 8) for i, s in enumerate(sources)], "doc_id long, source string, size long")
+    shares = [mixing.SourceShare("small", 800, 1200.0), mixing.SourceShare("large", 16000, 15600.0)]
+    mixed = mixing.mix_sources(docs, shares, shard_words=80).collect()
+    assert sum(r.taken for r in mixed if r.source == "small") == 1200
+    assert sum(r.taken for r in mixed if r.source == "large") == 15600
+
+
 def test_sources_of_long_documents_stay_in_the_mix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "mix_sources", partial(mixing.mix_sources, shard_words=200))
     counts = {"a": 100, "b": 60, "c": 80}  # the mix takes 0.4 of the words of a
