@@ -17,6 +17,10 @@ same anchor, so none is missed, and about one place in eighteen is an anchor.
    shallow depth, then blind tries for strings with a longer common prefix. Common
    prefixes of neighbours tell which windows around an anchor are equal.
 
+A gram with more than ``COMMON_GRAM`` anchors is too much for one task. The windows
+around its anchors are compared by 128-bit hashes instead, in plain aggregations
+that deal them out by window, so no task holds all that surrounds such a gram.
+
 Defined cases: a NULL text is empty; texts shorter than ``length`` lose nothing;
 rows that repeat an id must repeat its text and lose the same bytes; rows without
 an id lose nothing and take nothing from others.
@@ -42,6 +46,9 @@ LENGTH = 50
 GRAM = 16
 SHALLOW = 16
 CONTEXTS_AT_ONCE = 50_000
+COMMON_GRAM = 50_000
+COMMON_WINDOW = 50_000
+SALTS = 64
 BYTES_AT_ONCE = 1 << 22
 PLACE_BITS = np.uint64((1 << 23) - 1)
 PORTIONS = 2
@@ -265,13 +272,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
         shared = _shared_anchors(texts, length).checkpoint(eager=True)
         portions = [_portion_spans(texts, shared, length, i).checkpoint(eager=True) for i in range(PORTIONS)]
+        if not shared.filter(F.size("common") > 0).isEmpty():
+            portions.append(_common_gram_spans(texts, shared, length).checkpoint(eager=True))
         spans = reduce(DataFrame.unionByName, portions).groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
         found = spans.select(F.col("id").alias(id_col), F.array_sort("spans").alias("spans"))
         return found.checkpoint(eager=True)
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """(id, places): each document's anchors whose gram also occurs in another document."""
+    """(id, places, common): each document's anchors whose gram also occurs in another document.
+
+    ``common`` holds those whose gram has more than ``COMMON_GRAM`` anchors, ``places`` the others.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,10 +296,13 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     gram = Window.partitionBy("gram")
     return (
         texts.mapInArrow(find, "gram long, id long, place long")
-        .withColumns({"first": F.min("id").over(gram), "last": F.max("id").over(gram)})
+        .withColumns({"first": F.min("id").over(gram), "last": F.max("id").over(gram), "n": F.count("id").over(gram)})
         .filter("first < last")
         .groupBy("id")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(
+            F.collect_set(F.when(F.col("n") <= COMMON_GRAM, F.col("place"))).alias("places"),
+            F.collect_set(F.when(F.col("n") > COMMON_GRAM, F.col("place"))).alias("common"),
+        )
     )
 
 
@@ -316,6 +331,42 @@ def _portion_spans(texts: DataFrame, shared: DataFrame, length: int, portion: in
     return spans.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
+def _common_gram_spans(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+    """(id, spans) found around the anchors of common grams.
+
+    Equal surroundings collapse first, in ``SALTS`` lots, so that a passage which very
+    many documents hold is shared among tasks. Of each lot the first document goes on
+    to have its windows compared one by one.
+    """
+    start, more = F.shiftright("place", 12).cast("int"), F.col("place").bitwiseAND(63).cast("int")
+    lot = Window.partitionBy("context", F.pmod("id", F.lit(SALTS)))
+    contexts = (
+        texts.join(shared.filter(F.size("common") > 0).select("id", "common"), "id")
+        .select("id", "text", F.explode("common").alias("place"))
+        .select("id", start.alias("start"), F.substring("text", start + 1, more + length).alias("context"))
+        .withColumn("known", F.min("id").over(lot) < F.col("id"))
+        .select("id", "start", "known", F.octet_length("context").alias("size"), F.when(~F.col("known"), F.col("context")).alias("context"))
+        .checkpoint(eager=True)
+    )
+    whole = contexts.filter("known").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
+
+    window = F.substring("context", F.col("i") + 1, F.lit(length))
+    windows = (
+        contexts.filter(~F.col("known"))
+        .select("id", "start", "context", F.explode(F.sequence(F.lit(0), F.col("size") - length)).alias("i"))
+        .select("id", (F.col("start") + F.col("i")).alias("start"), *[F.xxhash64(F.lit(k), window).alias(f"w{k}") for k in (1, 2)])
+    )
+    key = ["w1", "w2"]
+    firsts = windows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("id").alias("n"))
+    firsts = firsts.filter("first < last").select(*key, "first", "n").checkpoint(eager=True)
+    # one row per COMMON_WINDOW windows at most
+    common = F.broadcast(firsts.filter(F.col("n") > COMMON_WINDOW).select(*key, F.col("first").alias("common_first")))
+    looked_up = windows.join(common, key, "left")
+    rare = looked_up.filter("common_first is null").join(firsts.filter(F.col("n") <= COMMON_WINDOW), key).filter("first < id")
+    pieces = [part.select("id", "start", (F.col("start") + length).alias("stop")) for part in (looked_up.filter("common_first < id"), rare)]
+    return reduce(DataFrame.unionByName, pieces, whole).groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+
+
 def merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans with those that touch or overlap joined."""
     runs: list[tuple[int, int]] = []

@@ -87,7 +87,11 @@ def test_links_count_the_highest_bit_like_any_other():
     assert sorted(links) == [(0, top | 1), (0, top | 0b111)]
 
 
-def test_repeated_passages_match_brute_force(spark, corpus):
+@pytest.mark.parametrize(("common_gram", "common_window"), [(50_000, 50_000), (4, 50_000), (4, 3), (0, 0)])
+def test_repeated_passages_match_brute_force(spark, corpus, monkeypatch, common_gram, common_window):
+    monkeypatch.setattr(repeated_text, "COMMON_GRAM", common_gram)
+    monkeypatch.setattr(repeated_text, "COMMON_WINDOW", common_window)
+    monkeypatch.setattr(repeated_text, "SALTS", 2)
     seen, expected = set(), {}
     for doc_id, text, *_ in corpus:
         data = (text or "").encode()
@@ -108,6 +112,20 @@ def test_repeated_passages_match_brute_force(spark, corpus):
     assert spans
 
 
+def test_no_task_searches_all_that_surrounds_a_common_gram(spark, monkeypatch):
+    rng = random.Random(11)
+    passage = _words(rng, 30)
+    rows = [(i, f"{_words(rng, 20)} {passage} {_words(rng, 20)}", None, None, None) for i in range(60)]
+    monkeypatch.setattr(repeated_text, "COMMON_GRAM", 20)
+    texts = spark.createDataFrame(rows, DOCS).selectExpr("doc_id as id", "cast(text as binary) as text")
+    together = Counter()
+    for row in repeated_text._shared_anchors(texts, 50).collect():
+        assert row.common
+        hashes = repeated_text.gram_hashes(np.frombuffer(rows[row.id][1].encode(), np.uint8))
+        together.update(int(hashes[(place >> 12) + (place >> 6 & 63)]) for place in row.places)
+    assert max(together.values(), default=0) <= 20
+
+
 def test_deep_shallow_sort_orders_long_common_prefixes():
     rng = random.Random(2)
     strings = {bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 60))) for _ in range(500)}
