@@ -16,8 +16,9 @@ into blocks of at most ``BLOCK_BYTES`` of text, and each block is broadcast on i
 own, so memory stays bounded however large the benchmark is.
 
 Defined cases: a NULL or empty text has no words and no hits; an item without
-words has no windows; items that share a window are all found; an empty benchmark
-leaves every document clean.
+words has no windows; items that share a window are all found; an item without an id
+hits words like any other but is not listed; an empty benchmark leaves every document
+clean.
 """
 
 from __future__ import annotations
@@ -57,11 +58,11 @@ def windows(item: list[bytes], size: int = WINDOW_WORDS) -> Iterator[Window]:
 class WindowIndex:
     """Windows of benchmark items under their rarest word."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], frequency: dict[bytes, int], size: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], frequency: dict[bytes, int], size: int = WINDOW_WORDS):
         self.items: dict[Window, set[str]] = defaultdict(set)
         for item_id, item in items:
             for window in windows(item, size):
-                self.items[window].add(item_id)
+                self.items[window].update([] if item_id is None else [item_id])
         self.places: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
         for window in self.items:
             at = min(range(len(window)), key=lambda i: (frequency.get(window[i], 0), window[i], i))
@@ -76,7 +77,7 @@ class WindowIndex:
                     start = i - before
                     if start >= 0 and start + length <= len(text):
                         items = self.items.get(tuple(text[start : start + length]))
-                        if items:
+                        if items is not None:
                             spans.append((start, start + length))
                             found |= items
         return spans, found
@@ -151,7 +152,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], text_col: str,
     )
     for block in range(blocks):
         part = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        chosen = [(r.id, words(bytes(r.text))) for r in part.filter("id is not null and text is not null").collect()]
+        chosen = [(r.id, words(bytes(r.text))) for r in part.filter("text is not null").collect()]
         frequency = _word_frequency(texts, {w for _, item in chosen for w in item})
         rows = _search_block(rows, WindowIndex(chosen, frequency), last=block == blocks - 1)
     return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words")))

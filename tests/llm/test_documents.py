@@ -177,6 +177,13 @@ def test_contamination_matches_brute_force(spark):
     assert {r["items"] for r in clean} == {"mine"}
 
 
+def test_benchmark_items_without_an_id_still_contaminate(spark):
+    docs = spark.createDataFrame([(1, "one red house"), (2, "two")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "red house")], "item_id long, text string")
+    found = decontamination.benchmark_hits(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_hit, r["items"], r.contaminated) for r in found] == [(2, [], True), (0, [], False)]
+
+
 def test_sainte_lague_gives_each_block_to_the_highest_quotient():
     rng = random.Random(6)
     for _ in range(200):
