@@ -6,6 +6,11 @@ a path lookup on that value. Variant lookups tell an absent key (SQL NULL) from
 a JSON ``null`` (variant null) and an object from a JSON-encoded string, which
 the field rules below depend on. All of it runs in the JVM.
 
+VARIANT keeps the value of a number, not its spelling, so numbers are put in quotes
+before parsing: ids and versions such as ``7.0`` or ``1e3`` come back as written.
+Text after the JSON value makes a payload malformed, as does an object that repeats
+a key (with ``spark.sql.variant.allowDuplicateKeys`` on, the last value counts).
+
 Path notation, one alternative per list entry:
 
 * ``a.b``      key ``a`` then key ``b``; an intermediate level may be a JSON
@@ -57,10 +62,26 @@ PATHS_BY_PLATFORM = {"ios": IOS_PATHS, "android": ANDROID_PATHS}
 
 PAYLOAD_COLUMN = "_payload"
 
+# A JSON number after whole strings and other text. Possessive repeats keep Java's matcher
+# from recursing, which several KB of text would turn into a stack overflow. A number that
+# JSON does not allow, or one in the place of a key, is not matched and stays malformed.
+NUMBER_AFTER_OTHER_TEXT = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|\s*+:)"
+)
+END_OF_TEXT = "end of payload"
+
 
 def parse_payload(text: Column) -> Column:
-    """JSON text → VARIANT, NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text → VARIANT with numbers as text; NULL when the text is NULL or not exactly one JSON value.
+
+    The parser ignores what follows a value. Parsed as the first of two list items, a
+    text with anything after its value breaks the list or moves the second item.
+    """
+    quoted = F.regexp_replace(text, F.lit(NUMBER_AFTER_OTHER_TEXT), F.lit('$1"$2"'))
+    pair = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(f',"{END_OF_TEXT}"]')))
+    is_whole = F.try_variant_get(pair, "$[1]", "string") == F.lit(END_OF_TEXT)
+    return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _key_path(key: str) -> str:
@@ -108,7 +129,7 @@ def _field_node(payload: Column, alternatives: list[str]) -> Column:
 
 
 def as_text(node: Column) -> Column:
-    """Render a variant as text: strings as is, numbers as JSON text, null/absent as ''."""
+    """Render a parsed value as text: strings and numbers as written, null/absent as ''."""
     return F.coalesce(F.try_variant_get(node, "$", "string"), F.lit(""))
 
 

@@ -33,6 +33,21 @@ PAYLOAD_CASES = [
     ("ios", None, "user_id", ""),
     ("ios", "[1,2]", "user_id", ""),
     ("web", '{"af_fid":12345678901}', "user_id", "12345678901"),
+    ("web", '{"af_fid":7.0}', "user_id", "7.0"),
+    ("ios", '{"n":[-1, 2.5],"user_id": 1.50 }', "user_id", "1.50"),
+    ("ios", '{"user_id":1e3}', "user_id", "1e3"),
+    ("ios", '{"user_id":-12345678901234567890123}', "user_id", "-12345678901234567890123"),
+    ("ios", '{"user_id":true}', "user_id", "true"),
+    ("ios", '{"note":"5 \\"6\\" 7","user_id":"8"}', "user_id", "8"),
+    ("android", '{"af_content":"{\\"user_id\\":1.50}"}', "user_id", "1.50"),
+    ("android", '{"af_content":{"user_id":2.0}}', "user_id", "2.0"),
+    ("ios", '{"user_id":7} more', "user_id", ""),
+    ("ios", '{"user_id":7}]', "user_id", ""),
+    ("ios", '{"user_id":7},{"user_id":8}', "user_id", ""),
+    ("ios", '{"user_id":07}', "user_id", ""),
+    ("ios", '{7:1,"user_id":8}', "user_id", ""),
+    ("ios", '{"user_id":7,"user_id":8}', "user_id", ""),
+    ("ios", '{"text":"' + 'long \\"7\\" ' * 20_000 + '","user_id":9.10}', "user_id", "9.10"),
 ]
 
 
