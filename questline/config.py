@@ -235,17 +235,21 @@ PARTNER_REPORT_CELLS = (
 
 
 # Partition columns that hold codes: their folder names are read back as text.
-TEXT_PARTITIONS = ("game_code", "platform", "report_platform", "report_kind", "traffic")
+TEXT_PARTITIONS = ("game_code", "platform", "report_platform", "report_kind", "traffic", "key_bucket")
 
 
 @dataclass(frozen=True)
 class MartSpec:
-    """Storage description of a mart: its key, refresh date column and layout."""
+    """Storage description of a mart: its key, refresh date column and layout.
+
+    ``bucket_by`` are the key columns that decide the bucket where the key has no date.
+    """
 
     name: str
     key: tuple[str, ...]
     date_column: str
     partition_by: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
 
 
 MARTS = {
@@ -278,13 +282,18 @@ MARTS = {
         ("game_code", "topup_date"),
     ),
     "dim_user": MartSpec(
-        "dim_user", ("account_id", "game_code"), "regist_date", ("game_code", "key_bucket")
+        "dim_user",
+        ("account_id", "game_code"),
+        "regist_date",
+        ("game_code", "key_bucket"),
+        bucket_by=("account_id", "game_code"),
     ),
     "fact_device": MartSpec(
         "fact_device",
         ("account_id", "game_code", "install_id", "af_web_id"),
         "install_time",
         ("game_code", "key_bucket"),
+        bucket_by=("account_id", "game_code"),
     ),
     "install": MartSpec(
         "install",

@@ -1,20 +1,27 @@
 """Keyed tables on Parquet: upsert, eight-day mart refresh and per-game rebuild.
 
 A keyed table is a partitioned Parquet folder in which a batch row replaces the
-stored row with the same key. An upsert rewrites only the partitions the batch
-touches:
-
-1. the batch is reduced to one row per key;
-2. stored rows of the touched partitions are read and those whose key is in
-   the batch are dropped (left anti join); NULL counts as a value in both steps;
-3. the survivors plus the batch are materialised with ``checkpoint()`` in the
+stored row with the same key. An upsert rewrites only partitions with changes:
+
+1. the batch is reduced to one row per key and stored in the checkpoint folder;
+2. only the partitions the batch touches are read (their values filter the scan);
+   batch rows that are already stored as they are drop out, so a batch that
+   changes nothing writes nothing;
+3. stored rows of the changed partitions whose key is in the batch are dropped;
+   NULL counts as a value in all comparisons;
+4. the survivors plus the batch are materialised with ``checkpoint()`` in the
    shared checkpoint folder, so the write below reads none of the files it
    replaces and a lost executor recomputes from the checkpoint, not the table;
-4. the touched partitions are overwritten (dynamic partition overwrite).
+5. the changed partitions are overwritten (dynamic partition overwrite).
 
 Correctness requires that a key always lands in the same partition: partition
 by columns that are part of the key (a date of the key, the game) or by a hash
 bucket of the key (``with_key_bucket``). One writer per table is assumed.
+
+A key bucket is named by the first hexadecimal digits of the key's hash. Tables start
+with one digit, 16 buckets a game, and get a digit more once their buckets hold more
+than ``BUCKET_ROWS`` rows on average (``split_buckets``), so the rows that one changed
+key makes Spark rewrite stay bounded while a table grows.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +43,40 @@ from questline.operators.layout import rebalanced
 from questline.session import checkpoint_root
 
 KEY_BUCKET = "key_bucket"
+BUCKET_ROWS = 2_000_000
 
 
-def with_key_bucket(df: DataFrame, key: Sequence[str], buckets: int = 64) -> DataFrame:
+def with_key_bucket(df: DataFrame, key: Sequence[str], digits: int = 1) -> DataFrame:
     """Add a stable hash bucket of the key for tables whose key has no date."""
-    return df.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    return df.withColumn(KEY_BUCKET, F.substring(F.lpad(F.hex(F.xxhash64(*key)), 16, "0"), 1, digits))
+
+
+def bucket_digits(spark: SparkSession, path: str) -> int:
+    """Digits in the bucket names of the table at ``path``; 1 before its first load."""
+    stored = read_table(spark, path)
+    row = None if stored is None else stored.select(KEY_BUCKET).first()
+    return 1 if row is None else len(row[0])
+
+
+def split_buckets(
+    spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str], bucket_rows: int = BUCKET_ROWS
+) -> int:
+    """Deal the table into 16 times as many buckets while they hold over ``bucket_rows`` rows on average.
+
+    Returns the digits of its bucket names.
+    """
+    stored, digits = read_table(spark, path), bucket_digits(spark, path)
+    if stored is None:
+        return digits
+    sizes = stored.groupBy(*partition_by).count().agg(F.avg("count")).first()
+    wanted, average = digits, sizes[0] or 0
+    while average > bucket_rows and wanted < 16:
+        wanted, average = wanted + 1, average / 16
+    if wanted > digits:
+        checkpoint_root(spark)
+        rows = with_key_bucket(stored.drop(KEY_BUCKET), key, wanted).checkpoint(eager=True)
+        overwrite_partitions(rows, path, partition_by, dynamic=False)
+    return wanted
 
 
 def with_text_partitions(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
@@ -75,6 +111,12 @@ def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Co
     return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The folder name of one partition; Spark escapes some characters of a value in it."""
+    folders = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return folders.getPartitionPathString(column, None if value is None else str(value))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True) -> None:
     """Write partitions of a table; with ``dynamic`` those that ``df`` has no rows for stay."""
     mode = "dynamic" if dynamic else "static"
@@ -84,6 +126,52 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     writer.parquet(path)
 
 
+def in_partitions(partitions: Sequence[Row], partition_by: Sequence[str]) -> Column:
+    """Rows whose partition columns each hold a value of the given ones, for Spark to skip all other folders."""
+    wanted = F.lit(True)
+    for column in partition_by:
+        values = {row[column] for row in partitions}
+        known = F.col(column).isin(sorted(v for v in values if v is not None))
+        wanted = wanted & (known | F.col(column).isNull() if None in values else known)
+    return wanted
+
+
+def replace_rows(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    gone: DataFrame,
+    by: Sequence[str],
+    partition_by: Sequence[str],
+) -> None:
+    """Drop the stored rows that match ``gone`` on the columns ``by``, and add ``batch``.
+
+    ``gone`` holds ``by`` and the partition columns; it covers the batch's partitions.
+    Both are read several times, so pass checkpointed rows.
+    """
+    partitions = gone.select(*partition_by).distinct().collect()
+    if not partitions:
+        return
+    stored = read_table(spark, path, batch.schema)
+    if stored is None:
+        overwrite_partitions(batch, path, partition_by)
+        return
+    touched = F.broadcast(spark.createDataFrame(partitions, gone.select(*partition_by).schema))
+    candidates = stored.filter(in_partitions(partitions, partition_by))
+    candidates = candidates.join(touched, same_values(candidates, touched, partition_by), "left_semi")
+    matched = gone.select(*by)
+    kept = candidates.join(matched, same_values(candidates, matched, by), "left_anti")
+    checkpoint_root(spark)
+    merged = kept.unionByName(batch).checkpoint(eager=True)
+    overwrite_partitions(merged, path, partition_by)
+    if gone is batch:
+        return
+    # an overwrite leaves a partition alone that gets no row, so one that lost its last row is emptied by name
+    for partition in set(partitions) - set(merged.select(*partition_by).distinct().collect()):
+        folder = "/".join(partition_folder(spark, column, partition[column]) for column in partition_by)
+        batch.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def keyed_upsert(
     spark: SparkSession,
     path: str,
@@ -105,14 +193,10 @@ def keyed_upsert(
         return
     checkpoint_root(spark)
     batch = batch.checkpoint(eager=True)
-    candidates = stored
-    if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        candidates = stored.join(touched, same_values(stored, touched, partition_by), "left_semi")
-    replaced = batch.select(*[F.col(c).alias(c) for c in key])
-    kept = candidates.join(replaced, same_values(candidates, replaced, key), "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_by)
+    partitions = batch.select(*partition_by).distinct().collect()
+    stored = stored.filter(in_partitions(partitions, partition_by))
+    changed = batch.join(stored, same_values(batch, stored, batch.columns), "left_anti").checkpoint(eager=True)
+    replace_rows(spark, path, changed, changed, key, partition_by)
 
 
 def window_start(run_date: date | str, days: int = config.REFRESH_WINDOW_DAYS) -> Column:
@@ -146,7 +230,7 @@ def refresh_mart(
         selected = selected | extra_rows
     rows = mart_rows.filter(selected)
     if KEY_BUCKET in spec.partition_by:
-        rows = with_key_bucket(rows, spec.key)
+        rows = with_key_bucket(rows, spec.bucket_by, bucket_digits(spark, path))
     keyed_upsert(spark, path, rows, spec.key, spec.partition_by)
 
 
@@ -158,16 +242,14 @@ def rebuild_game(spark: SparkSession, path: str, mart_rows: DataFrame, spec: Mar
     """
     rows = mart_rows.filter(F.col("game_code") == F.lit(game_code))
     if KEY_BUCKET in spec.partition_by:
-        rows = with_key_bucket(rows, spec.key)
+        rows = with_key_bucket(rows, spec.bucket_by, bucket_digits(spark, path))
     if read_table(spark, path) is None:
         overwrite_partitions(rows, path, spec.partition_by)
         return
     if spec.partition_by[0] != "game_code":
         raise ValueError(f"{spec.name} is not partitioned by game first")
     rest = [c for c in spec.partition_by if c != "game_code"]
-    # Spark escapes some characters of a value in its folder name
-    folders = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    folder = folders.getPartitionPathString("game_code", game_code)
+    folder = partition_folder(spark, "game_code", game_code)
     writer = rebalanced(rows.drop("game_code"), rest).write.mode("overwrite")
     if rest:
         writer = writer.partitionBy(*rest)

@@ -11,6 +11,11 @@ functions read the input tables from a folder and apply it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,7 @@ from questline.functions import clean
 from questline.functions.geo import clean_geo
 from questline.functions.payload import with_payload_fields
 from questline.operators.dedupe import ascending, drop_copies, first_per_key
+from questline.operators.registry import LOADED_DAY
 from questline.sources.tables import Tables
 
 
@@ -220,66 +226,75 @@ def device_first_touch(installs: DataFrame) -> DataFrame:
 EVENT_OUTPUT = tuple(config.EVENT_HEADER_OVERRIDES.get(c, c) for c in config.MOBILE_EVENT_COLUMNS)
 
 
-def stage_mobile_events(
-    inapp: DataFrame,
-    family: EventFamily,
-    fields: tuple[str, ...],
-    top_level: dict[str, str] | None = None,
-    keep_export_date: bool = False,
-) -> DataFrame:
-    """Rows of one event family with the 22 event columns and payload fields.
+@dataclass(frozen=True)
+class EventTable:
+    """An event family with the payload fields its table adds to the 22 event columns.
+
+    ``fields`` are read by report platform; ``top_level`` maps further columns to
+    top-level payload keys.
+    """
+
+    family: EventFamily
+    fields: tuple[str, ...]
+    top_level: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return ("game_code", *EVENT_OUTPUT, *self.fields, *self.top_level)
 
-    The family filter is applied before anything else so the scan pushes it
-    down; payload fields are read by the report platform of each row.
+
+LOGINS = EventTable(config.MOBILE_LOGIN, ("user_id", "server_id", "character_id", "mobile_carrier", "login_method"))
+PURCHASES = EventTable(
+    config.MOBILE_PURCHASE,
+    ("user_id", "server_id", "mobile_carrier", "server_name", "character_id"),
+    {"package_id": "af_package_id", "order_id": "af_order_id"},
+)
+LEVELS = EventTable(config.MOBILE_LEVEL, ("user_id", "server_id", "mobile_carrier", "server_name", "character_id"))
+VIP_LEVELS = EventTable(config.MOBILE_VIP_LEVEL, LEVELS.fields)
+TUTORIALS = EventTable(
+    config.MOBILE_TUTORIAL, ("user_id", "server_id", "mobile_carrier"), {"server_name": "af_server_name"}
+)
+
+
+def event_rows(inapp: DataFrame, families: Iterable[EventFamily]) -> DataFrame:
+    """Rows of some event families with the 22 event columns under their standard names.
+
+    The family filter comes before anything else, so the scan applies it.
     """
-    rows = inapp.filter(in_family(F.col("event_name"), family)).select(
+    wanted = reduce(or_, [in_family(F.col("event_name"), family) for family in families])
+    return inapp.filter(wanted).select(
         "game_code",
         "report_platform",
         "export_date",
         *[F.col(c).alias(config.EVENT_HEADER_OVERRIDES.get(c, c)) for c in config.MOBILE_EVENT_COLUMNS],
     )
-    rows = with_payload_fields(rows, fields, F.col("report_platform"), top_level=top_level)
-    extra = tuple((top_level or {}).keys())
-    columns = ["game_code", *EVENT_OUTPUT, *fields, *extra] + (["export_date"] if keep_export_date else [])
-    return clean.fill_text(rows.select(*columns))
+
+
+def stage_mobile_events(inapp: DataFrame, table: EventTable, keep_export_date: bool = False) -> DataFrame:
+    """Rows of one event table: its family with the event columns and payload fields."""
+    rows = event_rows(inapp, [table.family])
+    rows = with_payload_fields(rows, table.fields, F.col("report_platform"), top_level=table.top_level)
+    return clean.fill_text(rows.select(*table.columns, *(["export_date"] if keep_export_date else [])))
 
 
 def mobile_logins(inapp: DataFrame, **kw) -> DataFrame:
-    return stage_mobile_events(
-        inapp, config.MOBILE_LOGIN, ("user_id", "server_id", "character_id", "mobile_carrier", "login_method"), **kw
-    )
+    return stage_mobile_events(inapp, LOGINS, **kw)
 
 
 def mobile_purchases(inapp: DataFrame, **kw) -> DataFrame:
-    return stage_mobile_events(
-        inapp,
-        config.MOBILE_PURCHASE,
-        ("user_id", "server_id", "mobile_carrier", "server_name", "character_id"),
-        top_level={"package_id": "af_package_id", "order_id": "af_order_id"},
-        **kw,
-    )
+    return stage_mobile_events(inapp, PURCHASES, **kw)
 
 
 def mobile_levels(inapp: DataFrame, **kw) -> DataFrame:
-    return stage_mobile_events(
-        inapp, config.MOBILE_LEVEL, ("user_id", "server_id", "mobile_carrier", "server_name", "character_id"), **kw
-    )
+    return stage_mobile_events(inapp, LEVELS, **kw)
 
 
 def mobile_vip_levels(inapp: DataFrame, **kw) -> DataFrame:
-    return stage_mobile_events(
-        inapp, config.MOBILE_VIP_LEVEL, ("user_id", "server_id", "mobile_carrier", "server_name", "character_id"), **kw
-    )
+    return stage_mobile_events(inapp, VIP_LEVELS, **kw)
 
 
 def mobile_tutorials(inapp: DataFrame, **kw) -> DataFrame:
-    return stage_mobile_events(
-        inapp,
-        config.MOBILE_TUTORIAL,
-        ("user_id", "server_id", "mobile_carrier"),
-        top_level={"server_name": "af_server_name"},
-        **kw,
-    )
+    return stage_mobile_events(inapp, TUTORIALS, **kw)
 
 
 # --------------------------------------------------------------------------
@@ -309,6 +324,14 @@ def _registry_rest() -> list[str]:
     return [c for c in REGISTRY_OUTPUT if c not in ("game_code", "user_id", "event_time")]
 
 
+def daily_touches(inapp: DataFrame, places: DataFrame) -> DataFrame:
+    """Each player's best touch of each export day, with the day as ``loaded_day``: what a daily merge adds."""
+    touches = registry_touches(inapp, places)
+    order = [F.col("priority").asc(), F.col("event_time").asc_nulls_first(), *ascending(_registry_rest())]
+    days = first_per_key(touches, ["game_code", "user_id", "export_date"], order)
+    return days.select(*REGISTRY_OUTPUT, F.col("export_date").alias(LOADED_DAY))
+
+
 def mobile_registrations(inapp: DataFrame, places: DataFrame) -> DataFrame:
     """The registry after merging every export day in ascending order.
 

@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.functions import clean
-from questline.operators.registry import merge_registry_table
+from questline.operators.registry import LOADED_DAY, merge_registry_table
 from questline.operators.steps import run_together
 from questline.operators.upsert import (
+    KEY_BUCKET,
+    bucket_digits,
     keyed_upsert,
     overwrite_partitions,
     read_or_empty,
     read_table,
     refresh_mart,
+    replace_rows,
+    split_buckets,
     window_start,
     with_key_bucket,
 )
@@ -77,9 +81,9 @@ class DailyRun:
     def _registry(self, name: str) -> DataFrame:
         """A stored registry, empty before its first load."""
         if name == "registry":
-            like = mobile.mobile_registrations(self.tables.inapp_events, self.tables.places)
+            like = mobile.daily_touches(self.tables.inapp_events, self.tables.places)
         else:
-            like = web.web_registrations(self.tables.web_events, self.tables.games)
+            like = web.daily_touches(self.tables.web_events, self.tables.games)
         return read_or_empty(self.spark, self.wh.path(name), like.schema)
 
     def _operational(self, name: str) -> DataFrame:
@@ -111,15 +115,21 @@ class DailyRun:
         web_games = events.runnable_web_games(t.games, self.runnable)
         delivered = self._today(t.partner_reports, "delivery_date")
         cohorts = self._today(t.cohort_exports, "export_date")
-        player, specs = ["game_code", "user_id"], config.MARTS
+        specs = config.MARTS
+        day = self.day if self.first == self.day else None
+        mobile_events, web_events = events.mobile_table_rows(inapp), events.web_table_rows(feed, web_games)
 
         def upsert(name: str, rows: DataFrame, key: tuple[str, ...], day: str) -> None:
             keyed_upsert(spark, wh.path(name), rows, key, ("game_code", day))
 
         run_together(
             [
-                lambda: merge_registry_table(spark, wh.path("registry"), mobile.mobile_registrations(inapp, t.places), player),
-                lambda: merge_registry_table(spark, wh.path("web_registry"), web.web_registrations(feed, web_games), player),
+                lambda: merge_registry_table(
+                    spark, wh.path("registry"), mobile.daily_touches(inapp, t.places), wh.path("registry_upgrades")
+                ),
+                lambda: merge_registry_table(
+                    spark, wh.path("web_registry"), web.daily_touches(feed, web_games), wh.path("web_registry_upgrades")
+                ),
                 lambda: overwrite_partitions(
                     mobile.mobile_installs(installs, t.places), wh.path("install_staging"), ("game_code", "export_date")
                 ),
@@ -128,7 +138,8 @@ class DailyRun:
                 ),
                 lambda: upsert("cohort_staging", partner.cohort_ingest(cohorts), specs["COHORT_MKT"].key, "cohort_date"),
                 lambda: audits.store_quarantine(inapp, wh.path("quarantine")),
-                *events.event_table_steps(inapp, feed, t.games, self.runnable, wh.path),
+                lambda: events.store_event_tables(mobile_events, wh.path("mobile_events"), "export_date", day),
+                lambda: events.store_event_tables(web_events, wh.path("web_events"), "dt", day),
             ]
         )
 
@@ -175,7 +186,7 @@ class DailyRun:
                 ),
             ]
         )
-        run_together([self._refresh_users, lambda: self._rebuild_devices(installs)])
+        run_together([self._refresh_users, lambda: self._refresh_devices(installs)])
 
     def _refresh_users(self) -> None:
         """Recompute the players who logged in or paid in the window, or whose registry row is of the day."""
@@ -193,8 +204,8 @@ class DailyRun:
         active = (
             facts["fact_login"].filter(F.col("login_date") >= start).select(*player)
             .unionByName(facts["fact_transaction"].filter(F.col("topup_date") >= start).select(*player))
-            .unionByName(self._registered_today(registry, "export_date"))
-            .unionByName(self._registered_today(web_registry, "dt"))
+            .unionByName(self._merged_today(registry))
+            .unionByName(self._merged_today(web_registry))
             .distinct()
             .checkpoint(eager=True)
         )
@@ -202,22 +213,41 @@ class DailyRun:
         web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
         users = marts.dim_user(logins, payments, registry).filter(~F.col("game_code").isin(web_codes))
         users = users.unionByName(marts.dim_user_cross_platform(logins, payments, registry, web_registry, games))
-        keyed_upsert(self.spark, self.wh.path("dim_user"), with_key_bucket(users, spec.key), spec.key, spec.partition_by)
+        path = self.wh.path("dim_user")
+        rows = with_key_bucket(users, spec.bucket_by, bucket_digits(self.spark, path))
+        keyed_upsert(self.spark, path, rows, spec.key, spec.partition_by)
+        split_buckets(self.spark, path, spec.bucket_by, spec.partition_by)
+
+    def _merged_today(self, registry: DataFrame) -> DataFrame:
+        """Players whose stored registry row is new or was replaced by the day's merge."""
+        return self._today(registry, LOADED_DAY).select(F.col("user_id").alias("account_id"), "game_code")
 
-    def _registered_today(self, registry: DataFrame, day_column: str) -> DataFrame:
-        """Players whose stored registry row may be new: those of the day's file, or all where it keeps no day."""
-        rows = self._today(registry, day_column) if day_column in registry.columns else registry
-        return rows.select(F.col("user_id").cast("string").alias("account_id"), "game_code")
+    def _refresh_devices(self, installs: DataFrame) -> None:
+        """Replace the device rows of players whose registry row or device is of the day's load.
 
-    def _rebuild_devices(self, installs: DataFrame) -> None:
-        """Write the device mart anew: a registry upgrade can move any of a player's rows."""
-        games, spec = self.tables.games, config.MARTS["fact_device"]
+        A registry upgrade can move a player to another device, so all rows of a player go together.
+        """
+        games, spec, path = self.tables.games, config.MARTS["fact_device"], self.wh.path("fact_device")
+        registry, web_registry = self._registry("registry"), self._registry("web_registry")
+        player, device = ["account_id", "game_code"], ["game_code", "install_id"]
+        installed = self._today(installs, "export_date").select(*device).distinct()
+        moved = (
+            self._merged_today(registry)
+            .unionByName(self._merged_today(web_registry))
+            .unionByName(registry.join(installed, device, "left_semi").select(F.col("user_id").alias("account_id"), "game_code"))
+            .distinct()
+        )
+        moved = with_key_bucket(moved, spec.bucket_by, bucket_digits(self.spark, path)).checkpoint(eager=True)
+        users = moved.select(F.col("account_id").alias("user_id"), "game_code")
+        registry, web_registry = (r.join(users, ["user_id", "game_code"], "left_semi") for r in (registry, web_registry))
+        devices = marts.fact_device(installs.join(registry.select(*device), device, "left_semi"), registry)
         web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
-        devices = marts.fact_device(installs, self._registry("registry"))
-        everything = devices.filter(~F.col("game_code").isin(web_codes)).unionByName(
-            marts.fact_device_cross_platform(devices, self._registry("web_registry"), games)
+        rows = devices.filter(~F.col("game_code").isin(web_codes)).unionByName(
+            marts.fact_device_cross_platform(devices, web_registry, games)
         )
-        overwrite_partitions(with_key_bucket(everything, spec.key), self.wh.path("fact_device"), spec.partition_by, dynamic=False)
+        rows = rows.join(moved, player).select(*marts.FACT_DEVICE_COLUMNS, KEY_BUCKET).checkpoint(eager=True)
+        replace_rows(self.spark, path, rows, moved, player, spec.partition_by)
+        split_buckets(self.spark, path, spec.bucket_by, spec.partition_by)
 
 
 def run_day(spark: SparkSession, tables: Tables, wh: Warehouse, day: date, first: date | None = None) -> None:

@@ -18,6 +18,7 @@ from questline.functions import clean
 from questline.functions.payload import with_payload_fields
 from questline.operators.dedupe import ascending, first_per_key
 from questline.operators.lookup import bounded_broadcast
+from questline.operators.registry import LOADED_DAY
 from questline.plans.mobile import in_family
 from questline.sources.tables import Tables
 
@@ -95,6 +96,14 @@ def web_registry_touches(web: DataFrame, games: DataFrame) -> DataFrame:
     return stage_web_events(web, games, config.WEB_REGISTRATION, REGISTRY_FIELDS)
 
 
+def daily_touches(web: DataFrame, games: DataFrame) -> DataFrame:
+    """Each web player's earliest row of each feed day, with the day as ``loaded_day``: what a daily merge adds."""
+    touches = web_registry_touches(web, games)
+    rest = [c for c in touches.columns if c not in ("game_code", "user_id")]
+    order = [F.substring("event_time", 1, 19).asc_nulls_first(), *ascending(rest)]
+    return first_per_key(touches, ["game_code", "user_id", "dt"], order).withColumn(LOADED_DAY, F.col("dt"))
+
+
 def web_registrations(web: DataFrame, games: DataFrame) -> DataFrame:
     """The web registry after merging every feed day in ascending order.
 
@@ -106,16 +115,9 @@ def web_registrations(web: DataFrame, games: DataFrame) -> DataFrame:
     window passes over all history (by player and day, then by player) instead
     of one merge per day. ``operators.registry`` merges one day at a time.
     """
-    touches = web_registry_touches(web, games)
-    columns = touches.columns
-    rest = [c for c in columns if c not in ("game_code", "user_id")]
-    day_best = first_per_key(
-        touches,
-        ["game_code", "user_id", "dt"],
-        [F.substring("event_time", 1, 19).asc_nulls_first(), *ascending(rest)],
-    )
+    days = daily_touches(web, games)
     unknown = (F.col("media_source") == F.lit("unknown")).cast("int")
-    return first_per_key(day_best, ["game_code", "user_id"], [unknown.asc(), F.col("dt").asc()]).select(*columns)
+    return first_per_key(days, ["game_code", "user_id"], [unknown.asc(), F.col("dt").asc()]).drop(LOADED_DAY)
 
 
 def _job(stage):

@@ -131,13 +131,15 @@ def landed_partner_counts(spark: SparkSession, root: str) -> DataFrame:
     return landed.groupBy(*PARTNER_PARTITIONS, "report_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def copy_feed_days(feed: DataFrame, store: str, days: Sequence[date | str] | None = None) -> None:
-    """Copy feed days (all when ``days`` is None) into the store, one partition per ``dt``.
+def copy_feed_days(
+    feed: DataFrame, store: str, days: Sequence[date | str] | None = None, day_column: str = "dt"
+) -> None:
+    """Copy feed days (all when ``days`` is None) into the store, one partition per day.
 
     Every column is copied whatever the schema; a rerun replaces the day.
     """
-    rows = feed if days is None else feed.filter(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
-    _overwrite_partitions(rows, store, ("dt",))
+    rows = feed if days is None else feed.filter(F.col(day_column).isin([F.lit(d).cast("date") for d in days]))
+    _overwrite_partitions(rows, store, (day_column,))
 
 
 def read_feed_store(spark: SparkSession, store: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from questline import config
 from questline.operators.upsert import keyed_upsert, read_table, rebuild_game
-from questline.plans import audits, events, marts, partner, run
+from questline.plans import audits, events, marts, mobile, partner, run, web
 from questline.session import new_run_path
 from questline.sources import landing
 from questline.sources.tables import Tables
@@ -73,18 +74,41 @@ def test_landing_scan_reads_one_game_and_day(spark):
 
 def test_event_tables_refuse_games_and_replace_days(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
-    day = t.inapp_events.agg(F.min("export_date")).first()[0]
+    day = t.web_events.agg(F.min("dt")).first()[0]
     inapp, feed = t.inapp_events.filter(F.col("export_date") == day), t.web_events.filter(F.col("dt") == day)
     root = new_run_path(spark, "events")
     game = inapp.filter("event_name = 'af_login'").first().game_code
     games = t.games.withColumns({c: F.when(F.col("game_code") != game, F.col(c)) for c in ("android_app_id", "ios_app_id")})
-    for _ in range(2):
-        events.run_together(events.event_table_steps(inapp, feed, games, events.runnable_on(games), lambda name: f"{root}/{name}"))
-    logins = events.runnable_rows(inapp, events.runnable_on(games)).filter(F.col("event_name").isin("af_login", "af_login_fail", "af_web_login", "af_h5_login_fail"))
-    counts = events.stored_event_counts(spark, lambda name: f"{root}/{name}").collect()
-    stored = {r.game_code: r["rows"] for r in counts if r.event_table == "mobile_logins"}
-    assert stored == {r.game_code: r["count"] for r in logins.groupBy("game_code").count().collect()}
-    assert game not in stored
+    runnable = events.runnable_on(games)
+    allowed, web_games = events.runnable_rows(inapp, runnable), events.runnable_web_games(games, runnable)
+    # the first load holds other rows, which the day's reruns must replace
+    for rows in (t.inapp_events.limit(500).withColumn("export_date", F.lit(day)), allowed, allowed):
+        events.store_event_tables(events.mobile_table_rows(rows), f"{root}/mobile", "export_date", day)
+    events.store_event_tables(events.web_table_rows(feed, web_games), f"{root}/web", "dt", day)
+
+    expected = {name: mobile.stage_mobile_events(allowed, table) for name, table in events.MOBILE_TABLES.items()}
+    expected |= {name: web.stage_web_events(feed, web_games, *table) for name, table in events.WEB_TABLES.items()}
+    counts = Counter()
+    for name, rows in expected.items():
+        stored = events.read_event_table(spark, f"{root}/{name.split('_')[0]}", name)
+        assert set(stored.columns) >= set(rows.columns)
+        assert _rows(stored.select(*rows.columns)) == _rows(rows), name
+        counts.update((name, r.game_code, day) for r in rows.select("game_code").collect())
+    found = events.stored_event_counts(spark, f"{root}/mobile", f"{root}/web").collect()
+    assert {(r.event_table, r.game_code, r.day): r["rows"] for r in found} == counts
+    assert counts and all(code != game for table, code, _ in counts if table.startswith("mobile"))
+
+
+def test_event_table_load_counts_every_day(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    t, found = Tables(spark, folder), Counter()
+    for r in events.event_table_load_from_tables(spark, folder).collect():
+        found[r.event_table] += r["rows"]
+    runnable = events.runnable_on(t.games)
+    inapp, web_games = events.runnable_rows(t.inapp_events, runnable), events.runnable_web_games(t.games, runnable)
+    expected = {name: mobile.stage_mobile_events(inapp, table).count() for name, table in events.MOBILE_TABLES.items()}
+    expected |= {name: web.stage_web_events(t.web_events, web_games, *table).count() for name, table in events.WEB_TABLES.items()}
+    assert found == Counter({name: n for name, n in expected.items() if n})
 
 
 def test_refused_game_names_its_problem(spark):

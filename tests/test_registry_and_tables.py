@@ -4,31 +4,108 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from questline import config
 from questline.operators.components import connected_components
-from questline.operators.registry import merge_registry
-from questline.operators.upsert import keyed_upsert, read_mart, rebuild_game, refresh_mart
+from questline.operators.registry import merge_registry_table
+from questline.operators.upsert import (
+    KEY_BUCKET,
+    bucket_digits,
+    in_partitions,
+    keyed_upsert,
+    read_mart,
+    read_table,
+    rebuild_game,
+    refresh_mart,
+    replace_rows,
+    split_buckets,
+    with_key_bucket,
+)
 from questline.plans import marts
 from questline.session import new_run_path
 
 T = dt.datetime
 
 
-def _registry_rows(spark, rows):
-    return spark.createDataFrame(rows, "game_code string, user_id string, media_source string, event_time timestamp_ntz")
-
-
-def test_merge_upgrades_unknown_once(spark):
-    stored = _registry_rows(spark, [("g", "u1", "unknown", T(2024, 1, 1)), ("g", "u2", "net_a", T(2024, 1, 1)), ("g", "u3", "unknown", T(2024, 1, 1))])
-    batch = _registry_rows(spark, [("g", "u1", "net_a", T(2024, 1, 2)), ("g", "u2", "net_b", T(2023, 1, 1)), ("g", "u3", "unknown", T(2024, 1, 2)), ("g", "u4", "x", T(2024, 1, 2))])
-    merged = {r.user_id: (r.media_source, r.event_time) for r in merge_registry(stored, batch, ["game_code", "user_id"]).collect()}
-    assert merged == {
-        "u1": ("net_a", T(2024, 1, 2)),
-        "u2": ("net_a", T(2024, 1, 1)),
-        "u3": ("unknown", T(2024, 1, 1)),
-        "u4": ("x", T(2024, 1, 2)),
-    }
+def _touches(spark, rows):
+    """Made-up day rows: (player, day of January, source, campaign)."""
+    rows = [("g", user, dt.date(2024, 1, day), source, campaign) for user, day, source, campaign in rows]
+    return spark.createDataFrame(rows, "game_code string, user_id string, loaded_day date, media_source string, campaign string")
+
+
+REGISTRY_DAYS = {
+    1: [("u1", 1, "unknown", "a"), ("u2", 1, "net_a", "a"), ("u3", 1, "unknown", "a"), ("u5", 1, "unknown", "a")],
+    2: [("u1", 2, "net_a", "b"), ("u2", 2, "net_b", "b"), ("u3", 2, "unknown", "b"), ("u4", 2, "x", "b"), ("u5", 2, "", "b")],
+    3: [("u1", 3, "net_c", "c"), ("u3", 3, "net_d", "c"), ("u5", 3, "net_e", "c")],
+}
+REGISTRY_ROWS = {("u1", 2, "net_a", "b"), ("u2", 1, "net_a", "a"), ("u3", 3, "net_d", "c"), ("u4", 2, "x", "b"), ("u5", 2, "", "b")}
+UPGRADED = {("u1", 1, 2, "a", "net_a", "b"), ("u3", 1, 3, "a", "net_d", "c"), ("u5", 1, 2, "a", "", "b")}
+
+
+@pytest.mark.parametrize("loads", [[[1], [2], [2], [3], [1], [3]], [[1, 2, 3]], [[1], [2, 3], [2, 3]]])
+def test_registry_upgrades_unknown_sources_once(spark, loads):
+    path, log = new_run_path(spark, "registry"), new_run_path(spark, "upgrades")
+    for days in loads:
+        merge_registry_table(spark, path, _touches(spark, [row for day in days for row in REGISTRY_DAYS[day]]), log)
+    stored, upgrades = read_table(spark, path).collect(), read_table(spark, log).collect()
+    assert sorted((r.user_id, r.loaded_day.day, r.media_source, r.campaign) for r in stored) == sorted(REGISTRY_ROWS)
+    assert sorted(
+        (r.user_id, r.loaded_day.day, r.upgraded_day.day, r.previous_campaign, r.media_source, r.campaign) for r in upgrades
+    ) == sorted(UPGRADED)
+
+
+def _files(spark, path):
+    return {row[0] for row in read_table(spark, path).select("_metadata.file_path").distinct().collect()}
+
+
+def test_a_merge_rewrites_only_buckets_with_changed_players(spark):
+    path = new_run_path(spark, "registry-buckets")
+    merge_registry_table(spark, path, _touches(spark, [(f"u{i}", 1, "unknown", None) for i in range(200)]))
+    before = _files(spark, path)
+    merge_registry_table(spark, path, _touches(spark, [(f"u{i}", 2, "unknown", None) for i in range(200)]))
+    assert _files(spark, path) == before
+    merge_registry_table(spark, path, _touches(spark, [("u7", 3, "net", None)]))
+    assert len(before - _files(spark, path)) == 1
+    assert read_table(spark, path).count() == 200
+
+
+def test_buckets_split_as_a_table_grows(spark):
+    path, key, layout = new_run_path(spark, "buckets"), ["game_code", "n"], ("game_code", KEY_BUCKET)
+    rows = spark.range(400).select(F.lit("g").alias("game_code"), F.col("id").alias("n"), F.lit(0).alias("v"))
+    keyed_upsert(spark, path, with_key_bucket(rows, key), key, layout)
+    assert split_buckets(spark, path, key, layout, bucket_rows=1000) == 1
+    assert split_buckets(spark, path, key, layout, bucket_rows=20) == 2 == bucket_digits(spark, path)
+    keyed_upsert(spark, path, with_key_bucket(rows.limit(9).withColumn("v", F.lit(1)), key, 2), key, layout)
+    stored = read_table(spark, path)
+    assert sorted(r.n for r in stored.collect()) == list(range(400))
+    assert stored.agg(F.sum("v")).first()[0] == 9
+
+
+def test_upsert_reads_and_writes_only_changed_partitions(spark):
+    path, schema = new_run_path(spark, "partitions"), "game_code string, day date, n int"
+    days = [dt.date(2024, 1, d) for d in range(1, 6)] + [None]
+    keyed_upsert(spark, path, spark.createDataFrame([("g", d, 1) for d in days], schema), ["game_code", "day"], ("day",))
+    before = _files(spark, path)
+    keyed_upsert(spark, path, spark.createDataFrame([("g", d, 1) for d in days], schema), ["game_code", "day"], ("day",))
+    assert _files(spark, path) == before
+    keyed_upsert(spark, path, spark.createDataFrame([("g", days[0], 1), ("g", days[1], 2), ("g", None, 2)], schema), ["game_code", "day"], ("day",))
+    assert len(before - _files(spark, path)) == 2
+    touched = read_table(spark, path).filter(in_partitions([Row(day=days[1]), Row(day=None)], ("day",)))
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "PartitionFilters: [" in plan
+    assert sorted((r.n for r in touched.collect())) == [2, 2]
+
+
+def test_replaced_rows_may_empty_a_partition(spark):
+    path, schema = new_run_path(spark, "emptied"), "game_code string, account string, device string"
+    rows = spark.createDataFrame([("g", "a", "1"), ("g", "a", "2"), ("h", "a", "1"), ("g:x", "b", "1")], schema)
+    keyed_upsert(spark, path, rows, ["game_code", "account", "device"], ("game_code",))
+    gone = spark.createDataFrame([("g", "a"), ("g:x", "b")], "game_code string, account string")
+    replace_rows(spark, path, rows.filter("device = '2'"), gone, ["game_code", "account"], ("game_code",))
+    assert sorted(tuple(r) for r in read_table(spark, path, rows.schema).collect()) == [("g", "a", "2"), ("h", "a", "1")]
 
 
 def test_fact_vip_level_example(spark):
