@@ -30,7 +30,6 @@ from questline.operators.upsert import (
     overwrite_partitions,
     read_table,
     replace_rows,
-    split_buckets,
     with_key_bucket,
 )
 from questline.session import checkpoint_root
@@ -80,7 +79,10 @@ def upgrades(changes: DataFrame) -> DataFrame:
 
 
 def merge_registry_table(spark: SparkSession, path: str, touches: DataFrame, log_path: str | None = None) -> None:
-    """Merge day rows into the registry stored at ``path`` and log the upgrades at ``log_path``."""
+    """Merge day rows into the registry stored at ``path`` and log the upgrades at ``log_path``.
+
+    Call ``upsert.split_buckets`` from time to time, for example once a day, to keep buckets small.
+    """
     touches = with_key_bucket(touches, PLAYER, bucket_digits(spark, path))
     stored = read_table(spark, path, touches.schema)
     checkpoint_root(spark)
@@ -94,4 +96,3 @@ def merge_registry_table(spark: SparkSession, path: str, touches: DataFrame, log
         overwrite_partitions(rows, path, PARTITIONS)
     else:
         replace_rows(spark, path, rows, rows, PLAYER, PARTITIONS)
-    split_buckets(spark, path, PLAYER, PARTITIONS)

@@ -18,14 +18,15 @@ Correctness requires that a key always lands in the same partition: partition
 by columns that are part of the key (a date of the key, the game) or by a hash
 bucket of the key (``with_key_bucket``). One writer per table is assumed.
 
-A key bucket is named by the first hexadecimal digits of the key's hash. Tables start
-with one digit, 16 buckets a game, and get a digit more once their buckets hold more
+A key bucket is named 'b' and the first hexadecimal digits of the key's hash. Tables start
+without digits, with one bucket a game, and get a digit more once their buckets hold more
 than ``BUCKET_ROWS`` rows on average (``split_buckets``), so the rows that one changed
 key makes Spark rewrite stay bounded while a table grows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -46,16 +47,17 @@ KEY_BUCKET = "key_bucket"
 BUCKET_ROWS = 2_000_000
 
 
-def with_key_bucket(df: DataFrame, key: Sequence[str], digits: int = 1) -> DataFrame:
+def with_key_bucket(df: DataFrame, key: Sequence[str], digits: int = 0) -> DataFrame:
     """Add a stable hash bucket of the key for tables whose key has no date."""
-    return df.withColumn(KEY_BUCKET, F.substring(F.lpad(F.hex(F.xxhash64(*key)), 16, "0"), 1, digits))
+    hashed = F.lpad(F.hex(F.xxhash64(*key)), 16, "0")
+    return df.withColumn(KEY_BUCKET, F.concat(F.lit("b"), F.substring(hashed, 1, digits)))
 
 
 def bucket_digits(spark: SparkSession, path: str) -> int:
-    """Digits in the bucket names of the table at ``path``; 1 before its first load."""
-    stored = read_table(spark, path)
-    row = None if stored is None else stored.select(KEY_BUCKET).first()
-    return 1 if row is None else len(row[0])
+    """Digits in the bucket names of the table at ``path``; none before its first load."""
+    stored = read_table(spark, path, T.StructType([T.StructField(KEY_BUCKET, T.StringType())]))
+    row = None if stored is None else stored.first()
+    return 0 if row is None else len(row[0]) - 1
 
 
 def split_buckets(
@@ -156,9 +158,10 @@ def replace_rows(
     if stored is None:
         overwrite_partitions(batch, path, partition_by)
         return
-    touched = F.broadcast(spark.createDataFrame(partitions, gone.select(*partition_by).schema))
     candidates = stored.filter(in_partitions(partitions, partition_by))
-    candidates = candidates.join(touched, same_values(candidates, touched, partition_by), "left_semi")
+    if math.prod(len({row[column] for row in partitions}) for column in partition_by) > len(partitions):
+        touched = F.broadcast(spark.createDataFrame(partitions, gone.select(*partition_by).schema))
+        candidates = candidates.join(touched, same_values(candidates, touched, partition_by), "left_semi")
     matched = gone.select(*by)
     kept = candidates.join(matched, same_values(candidates, matched, by), "left_anti")
     checkpoint_root(spark)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.functions import clean
-from questline.operators.registry import LOADED_DAY, merge_registry_table
+from questline.operators import registry
 from questline.operators.steps import run_together
 from questline.operators.upsert import (
     KEY_BUCKET,
@@ -124,10 +124,10 @@ class DailyRun:
 
         run_together(
             [
-                lambda: merge_registry_table(
+                lambda: registry.merge_registry_table(
                     spark, wh.path("registry"), mobile.daily_touches(inapp, t.places), wh.path("registry_upgrades")
                 ),
-                lambda: merge_registry_table(
+                lambda: registry.merge_registry_table(
                     spark, wh.path("web_registry"), web.daily_touches(feed, web_games), wh.path("web_registry_upgrades")
                 ),
                 lambda: overwrite_partitions(
@@ -143,6 +143,9 @@ class DailyRun:
             ]
         )
 
+        for name in ("registry", "web_registry"):
+            split_buckets(spark, wh.path(name), registry.PLAYER, registry.PARTITIONS)
+
     def refresh(self) -> None:
         """Refresh every mart over D-7..D, and any older date that the day's load touched."""
         t, wh = self.tables, self.wh
@@ -198,29 +201,29 @@ class DailyRun:
                 ("fact_transaction", marts.fact_transaction(self.tables.topups)),
             )
         }
-        registry, web_registry = self._registry("registry"), self._registry("web_registry")
+        app_registry, web_registry = self._registry("registry"), self._registry("web_registry")
         player = ["account_id", "game_code"]
         start = window_start(self.day, self.window)
         active = (
             facts["fact_login"].filter(F.col("login_date") >= start).select(*player)
             .unionByName(facts["fact_transaction"].filter(F.col("topup_date") >= start).select(*player))
-            .unionByName(self._merged_today(registry))
+            .unionByName(self._merged_today(app_registry))
             .unionByName(self._merged_today(web_registry))
             .distinct()
             .checkpoint(eager=True)
         )
         logins, payments = (facts[name].join(active, player, "left_semi") for name in ("fact_login", "fact_transaction"))
         web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
-        users = marts.dim_user(logins, payments, registry).filter(~F.col("game_code").isin(web_codes))
-        users = users.unionByName(marts.dim_user_cross_platform(logins, payments, registry, web_registry, games))
+        users = marts.dim_user(logins, payments, app_registry).filter(~F.col("game_code").isin(web_codes))
+        users = users.unionByName(marts.dim_user_cross_platform(logins, payments, app_registry, web_registry, games))
         path = self.wh.path("dim_user")
         rows = with_key_bucket(users, spec.bucket_by, bucket_digits(self.spark, path))
         keyed_upsert(self.spark, path, rows, spec.key, spec.partition_by)
         split_buckets(self.spark, path, spec.bucket_by, spec.partition_by)
 
-    def _merged_today(self, registry: DataFrame) -> DataFrame:
+    def _merged_today(self, players: DataFrame) -> DataFrame:
         """Players whose stored registry row is new or was replaced by the day's merge."""
-        return self._today(registry, LOADED_DAY).select(F.col("user_id").alias("account_id"), "game_code")
+        return self._today(players, registry.LOADED_DAY).select(F.col("user_id").alias("account_id"), "game_code")
 
     def _refresh_devices(self, installs: DataFrame) -> None:
         """Replace the device rows of players whose registry row or device is of the day's load.
@@ -228,19 +231,20 @@ class DailyRun:
         A registry upgrade can move a player to another device, so all rows of a player go together.
         """
         games, spec, path = self.tables.games, config.MARTS["fact_device"], self.wh.path("fact_device")
-        registry, web_registry = self._registry("registry"), self._registry("web_registry")
+        app_registry, web_registry = self._registry("registry"), self._registry("web_registry")
         player, device = ["account_id", "game_code"], ["game_code", "install_id"]
         installed = self._today(installs, "export_date").select(*device).distinct()
         moved = (
-            self._merged_today(registry)
+            self._merged_today(app_registry)
             .unionByName(self._merged_today(web_registry))
-            .unionByName(registry.join(installed, device, "left_semi").select(F.col("user_id").alias("account_id"), "game_code"))
+            .unionByName(app_registry.join(installed, device, "left_semi").select(F.col("user_id").alias("account_id"), "game_code"))
             .distinct()
         )
         moved = with_key_bucket(moved, spec.bucket_by, bucket_digits(self.spark, path)).checkpoint(eager=True)
         users = moved.select(F.col("account_id").alias("user_id"), "game_code")
-        registry, web_registry = (r.join(users, ["user_id", "game_code"], "left_semi") for r in (registry, web_registry))
-        devices = marts.fact_device(installs.join(registry.select(*device), device, "left_semi"), registry)
+        app_registry = app_registry.join(users, ["user_id", "game_code"], "left_semi")
+        web_registry = web_registry.join(users, ["user_id", "game_code"], "left_semi")
+        devices = marts.fact_device(installs.join(app_registry.select(*device), device, "left_semi"), app_registry)
         web_codes = [r.game_code for r in marts.is_web_game_codes(games).collect()]
         rows = devices.filter(~F.col("game_code").isin(web_codes)).unionByName(
             marts.fact_device_cross_platform(devices, web_registry, games)

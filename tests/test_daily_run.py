@@ -74,15 +74,15 @@ def test_landing_scan_reads_one_game_and_day(spark):
 
 def test_event_tables_refuse_games_and_replace_days(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
-    day = t.web_events.agg(F.min("dt")).first()[0]
-    inapp, feed = t.inapp_events.filter(F.col("export_date") == day), t.web_events.filter(F.col("dt") == day)
+    day = t.inapp_events.agg(F.min("export_date")).first()[0]
+    inapp, feed = t.inapp_events.withColumn("export_date", F.lit(day)), t.web_events.withColumn("dt", F.lit(day))
     root = new_run_path(spark, "events")
     game = inapp.filter("event_name = 'af_login'").first().game_code
     games = t.games.withColumns({c: F.when(F.col("game_code") != game, F.col(c)) for c in ("android_app_id", "ios_app_id")})
     runnable = events.runnable_on(games)
     allowed, web_games = events.runnable_rows(inapp, runnable), events.runnable_web_games(games, runnable)
     # the first load holds other rows, which the day's reruns must replace
-    for rows in (t.inapp_events.limit(500).withColumn("export_date", F.lit(day)), allowed, allowed):
+    for rows in (inapp.withColumn("game_code", F.lit("other")), allowed, allowed):
         events.store_event_tables(events.mobile_table_rows(rows), f"{root}/mobile", "export_date", day)
     events.store_event_tables(events.web_table_rows(feed, web_games), f"{root}/web", "dt", day)
 

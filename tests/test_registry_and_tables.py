@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.operators.components import connected_components
-from questline.operators.registry import merge_registry_table
+from questline.operators.registry import PLAYER, merge_registry_table
 from questline.operators.upsert import (
     KEY_BUCKET,
     bucket_digits,
@@ -64,6 +64,7 @@ def _files(spark, path):
 def test_a_merge_rewrites_only_buckets_with_changed_players(spark):
     path = new_run_path(spark, "registry-buckets")
     merge_registry_table(spark, path, _touches(spark, [(f"u{i}", 1, "unknown", None) for i in range(200)]))
+    assert split_buckets(spark, path, PLAYER, ("game_code", KEY_BUCKET), bucket_rows=50) == 1
     before = _files(spark, path)
     merge_registry_table(spark, path, _touches(spark, [(f"u{i}", 2, "unknown", None) for i in range(200)]))
     assert _files(spark, path) == before
@@ -76,7 +77,7 @@ def test_buckets_split_as_a_table_grows(spark):
     path, key, layout = new_run_path(spark, "buckets"), ["game_code", "n"], ("game_code", KEY_BUCKET)
     rows = spark.range(400).select(F.lit("g").alias("game_code"), F.col("id").alias("n"), F.lit(0).alias("v"))
     keyed_upsert(spark, path, with_key_bucket(rows, key), key, layout)
-    assert split_buckets(spark, path, key, layout, bucket_rows=1000) == 1
+    assert split_buckets(spark, path, key, layout, bucket_rows=1000) == 0
     assert split_buckets(spark, path, key, layout, bucket_rows=20) == 2 == bucket_digits(spark, path)
     keyed_upsert(spark, path, with_key_bucket(rows.limit(9).withColumn("v", F.lit(1)), key, 2), key, layout)
     stored = read_table(spark, path)
