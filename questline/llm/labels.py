@@ -18,8 +18,10 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, per_label: in
     ``docs`` holds ``id`` and ``text``, ``marks`` holds ``id`` and the label. Ids are
     drawn from ``marks`` by their hash, so the sample does not depend on how Spark
     deals the rows. Only the drawn ids, whose number the arguments bound, travel to
-    the documents; texts stay where they are. Documents are taken in the order of
-    their hash until a label's share of the characters is used up.
+    the documents; texts stay where they are. In the order of their hash, documents are
+    taken that still fit into their label's share of the characters; longer ones are
+    passed over. If no document of a label fits, the beginning of its shortest is taken,
+    so every label is learnt.
     """
     marks = marks.select("id", label).filter(F.col("id").isNotNull() & F.col(label).isNotNull())
     counts = {r[label]: r["n"] for r in marks.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -31,10 +33,23 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, per_label: in
         rate = F.when(F.col(label) == value, min(1.0, per_label / n)).otherwise(rate)
     drawn = marks.withColumn("ticket", ticket).filter(F.col("ticket") < rate).distinct()
     rows = docs.select("id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(drawn), "id")
-    sizes = rows.select(label, "ticket", F.length("text").alias("chars")).toPandas().sort_values("ticket", kind="stable")
-    within = sizes[sizes.groupby(label)["chars"].cumsum() <= max_chars / len(counts)]
-    last = F.lit(-1.0)
-    for value, highest in within.groupby(label)["ticket"].max().items():
-        last = F.when(F.col(label) == F.lit(value), float(highest)).otherwise(last)
-    chosen = rows.filter(F.col("ticket") <= last).select("id", "text", label).toPandas()
-    return chosen.sort_values(["id", "text"], kind="stable", ignore_index=True)
+    share = max_chars // len(counts)
+    sizes = rows.groupBy(label, "ticket").agg(F.sum(F.length("text")).alias("chars")).toPandas()
+    chosen = [
+        ticket
+        for _, documents in sizes.sort_values("ticket", kind="stable").groupby(label)
+        for ticket in _fitting(documents["ticket"].tolist(), documents["chars"].tolist(), share)
+    ]
+    picked = docs.sparkSession.createDataFrame([(t,) for t in chosen], "ticket double")
+    texts = rows.join(F.broadcast(picked), "ticket", "left_semi").select("id", F.substring("text", 1, share).alias("text"), label)
+    return texts.toPandas().sort_values(["id", "text"], kind="stable", ignore_index=True)
+
+
+def _fitting(tickets: list[float], sizes: list[int], share: int) -> list[float]:
+    """The documents that fit into ``share`` characters, taken in order; the shortest if none does."""
+    fitting, used = [], 0
+    for ticket, size in zip(tickets, sizes, strict=True):
+        if used + size <= share:
+            fitting.append(ticket)
+            used += size
+    return fitting or [tickets[sizes.index(min(sizes))]]

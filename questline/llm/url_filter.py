@@ -97,9 +97,9 @@ def match_rules(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges from ``host`` and ``html``: links between hosts, and host to parent domain and back."""
-    links = F.regexp_extract_all(F.col("html"), F.lit(r"""(?i)(?:href|src)\s*=\s*["']?([a-z]+://[^/?#"'\s>]+)"""), F.lit(1))
+    links = F.regexp_extract_all(F.col("html"), F.lit(r"""(?i)(?:href|src)\s*=\s*["']?((?:[a-z]+:)?//[^/?#"'\s>]+)"""), F.lit(1))
     linked = pages.select(F.col("host").alias("src"), F.explode(links).alias("url")).select(
-        "src", url_host(F.col("url")).alias("dst")
+        "src", url_host(F.concat(F.lit(":"), F.regexp_extract("url", "//.*", 0))).alias("dst")
     )
     domains = _parents(F.col("host"))
     # the last label alone is a registry, not somebody's domain
@@ -141,10 +141,14 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``."""
+    """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
+
+    The html is read for its links only and left out of the result, so that it never moves
+    between tasks; join it back by the page's id where it is needed.
+    """
     checkpoint_root(pages.sparkSession)
     added = ("host", "path", "rule", "verdict", "trust", "distrust")
-    kept = [c for c in pages.columns if c not in added]
+    kept = [c for c in pages.columns if c not in (*added, html_col)]
     located = pages.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"),
         F.col(html_col).alias("html"),

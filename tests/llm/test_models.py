@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from questline.llm import language_id, quality, toxicity, url_filter, vector_search
+from questline.llm import labels, language_id, quality, toxicity, url_filter, vector_search
 
 
 def _sentence(rng, vocabulary, n):
@@ -47,6 +47,15 @@ def _frames(spark, labelled):
     return marks, spark.createDataFrame([(*row, "mine") for row in docs + docs[-2:]], "doc_id long, text string, score string")
 
 
+def test_one_very_long_text_hides_no_label(spark):
+    texts = [(i, "short text", "en") for i in range(20)] + [(20 + i, "kurzer text", "de") for i in range(20)]
+    texts += [(100 + i, "endlos " * 5000, "de") for i in range(9)] + [(200, "x" * 3000, "fr"), (201, "y" * 2000, "fr")]
+    frame = spark.createDataFrame(texts, "id long, text string, lang string")
+    sample = labels.labelled_sample(frame.select("id", "text"), frame.select("id", "lang"), "lang", 100, 3000)
+    assert sample.groupby("lang").size().to_dict() == {"de": 20, "en": 20, "fr": 1}
+    assert sample[sample["lang"] == "fr"]["text"].tolist() == ["y" * 1000]
+
+
 @pytest.mark.parametrize("module, column", [(quality, 3), (toxicity, 4)])
 def test_held_out_accuracy(spark, labelled, module, column):
     marks, docs = _frames(spark, labelled)
@@ -146,7 +155,7 @@ def test_url_verdicts(spark):
         (4, "http://notexample.com/de/", None, None, "allow"),
         (5, "http://b.org/fr/2", link("good.io"), "org/fr/", "allow"),
         (6, "http://good.io", None, None, "allow"),
-        (7, "http://bad.io/", link("spam.net") + link("a.example.net"), None, "block"),
+        (7, "http://bad.io/", '<img src="//spam.net/x">' + link("a.example.net"), None, "block"),
         (8, "http://spam.net/x", None, "net/", "block"),
         (9, None, None, None, "allow"),
         (10, "no host", None, None, "allow"),
@@ -160,4 +169,5 @@ def test_url_verdicts(spark):
         assert (found[page_id].rule, found[page_id].verdict) == (rule, verdict), page_id
     assert (found[9].host, found[10].path, found[6].path) == ("", "", "")
     assert found[1]["rules"] == "mine"
+    assert "html" not in found[1]
     assert url_filter.judge_pages(frame.limit(0)).count() == 0
