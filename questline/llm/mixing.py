@@ -1,13 +1,16 @@
 """Mix the sources of a corpus to target weights, counted in words.
 
-Sainte-Laguë apportionment hands the words to take to the sources, over the whole
-corpus: the next word goes to the source with the highest quotient
-votes / (2 x seats + 1). The corpus is dealt into shards of about equal size, and
-each source's words go to its shards in proportion to what they hold of it; the
-remainder of one shard is carried to the next, so no source loses words however
-many shards there are. In a shard a source's documents stand in a seeded order; its
-quota takes them from the front, round after round, so a quota of twice the
-source's words takes every document twice.
+The mix is made of blocks of equally many words and divided into shards of equally
+many blocks. Sainte-Laguë apportionment hands out the blocks: the next one goes to
+the source with the highest quotient votes / (2 x blocks + 1), where a source's votes
+are its target. A block once given is never taken back, so each shard gets the next
+stretch of one apportionment over the whole corpus: whole quotas per shard, and no
+source loses blocks however small its part of a shard is.
+
+Then the blocks are chosen. A source's documents stand in a seeded order, laid end to
+end and cut into blocks; the shards take these one after the other, and begin again at
+the front when the source is used up. A quota of twice the source's words takes every
+document twice.
 
 Defined cases: a NULL text has no words and nothing is taken from it; NULL is a
 source of its own; rows that repeat an id are documents of their own; an empty
@@ -17,8 +20,11 @@ corpus gives an empty mix.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +33,12 @@ from questline.sources.tables import read_table
 
 MAX_REPEATS = 3
 SHARD_WORDS = 1_000_000
+BLOCK_WORDS = 1000
 SEED = 7
 
+# The smallest source's target is at least this many blocks, or its number of words.
+LEAST_BLOCKS = 200
+
 
 @dataclass(frozen=True)
 class SourceShare:
@@ -80,23 +90,52 @@ def sainte_lague(votes: list[float], seats: int) -> list[int]:
     return won
 
 
-def word_quotas(shares: list[SourceShare], max_repeats: int = MAX_REPEATS) -> list[int]:
-    """Whole words to take from each source, none above ``max_repeats`` times its size."""
-    targets = [s.target for s in shares]
-    return [min(won, max_repeats * s.size) for won, s in zip(sainte_lague(targets, round(sum(targets))), shares, strict=True)]
+def block_words(shares: list[SourceShare]) -> int:
+    """Words of one block: fewer than ``BLOCK_WORDS`` where a source's target is small."""
+    least = min((s.target for s in shares if s.target > 0), default=0)
+    return max(1, min(BLOCK_WORDS, int(least / LEAST_BLOCKS)))
+
+
+def shard_quotas(spark: SparkSession, shares: list[SourceShare], shard_words: int = SHARD_WORDS) -> DataFrame:
+    """(shard, rank, first, blocks): how many blocks each shard takes of the source at ``rank`` in ``shares``.
+
+    ``first`` counts the source's blocks in earlier shards. Sources without a block in
+    a shard have no row there.
+    """
+    block, votes = block_words(shares), [s.target for s in shares]
+    total = round(sum(votes) / block)
+    per_shard = max(1, shard_words // block)
+
+    def apportion(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard in batch["id"]:
+                before = np.array(sainte_lague(votes, min(total, shard * per_shard)), dtype=np.int64)
+                won = np.array(sainte_lague(votes, min(total, (shard + 1) * per_shard)), dtype=np.int64) - before
+                rank = np.flatnonzero(won)
+                yield pd.DataFrame({"shard": shard, "rank": rank, "first": before[rank], "blocks": won[rank]})
+
+    return spark.range(-(-total // per_shard)).mapInPandas(apportion, "shard long, rank int, first long, blocks long")
 
 
-def _shard_quotas(cells: DataFrame) -> DataFrame:
-    """(shard, rank_, cell_words, quota): each source's words to take, dealt to its shards.
+def _stretches(cells: DataFrame, quotas: DataFrame, block: int, max_repeats: int) -> DataFrame:
+    """(bucket, rank, stretches): which words of each cell go to which shards.
 
-    ``cells`` holds the words of each source in each shard, about one row per
-    ``SHARD_WORDS`` words and source.
+    A cell is the part of a source in one bucket of documents. Cells and quotas are both
+    intervals of the source's words, laid end to end ``max_repeats`` times. They meet in
+    steps as wide as the source's part of an average shard.
     """
-    upto = Window.partitionBy("rank_").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = cells.withColumn("upto", F.sum("cell_words").over(upto))
-    due = "cast({} as decimal(19, 0)) * cast(source_quota as decimal(18, 0)) div greatest(source_size, 1)"  # beyond a long
-    quota = F.expr(due.format("upto")) - F.expr(due.format("(upto - cell_words)"))
-    return running.select("shard", "rank_", "cell_words", quota.alias("quota"))
+    upto = Window.partitionBy("rank").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    laid = cells.withColumn("upto", F.sum("cell_words").over(upto)).withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    laid = laid.withColumn("start", F.expr("round * source_size + upto - cell_words"))
+    laid = laid.withColumn("stop", F.col("start") + F.col("cell_words")).filter("start < stop")
+    laid = laid.withColumn("at", F.explode(F.expr("sequence(start div step, (stop - 1) div step)")))
+    steps = cells.groupBy("rank").agg(F.first("step").alias("width"))
+    wanted = quotas.select("shard", "rank", (F.col("first") * block).alias("q_start"), ((F.col("first") + F.col("blocks")) * block).alias("q_stop"))
+    wanted = wanted.join(steps, "rank").withColumn("at", F.explode(F.expr("sequence(q_start div width, (q_stop - 1) div width)")))
+    low, high = F.greatest("start", "q_start"), F.least("stop", "q_stop")
+    shared = laid.join(wanted, ["rank", "at"]).filter((low < high) & (F.expr("greatest(start, q_start) div step") == F.col("at")))
+    stretch = F.struct((low - F.col("start")).alias("low"), (high - F.col("start")).alias("high"), "shard")
+    return shared.groupBy("bucket", "rank").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
 
 
 def mix_sources(
@@ -109,15 +148,18 @@ def mix_sources(
     shard_words: int = SHARD_WORDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``taken`` (words the mix takes, repeats counted).
+    """``docs`` with ``source_size``, ``target``, ``taken`` and ``parts``.
 
-    ``size_col`` holds each document's words; ``shares`` lists every source once.
-    Shards hold about ``shard_words`` words, so their number follows the corpus.
+    ``taken`` counts the words that the mix takes of a document, repeats included;
+    ``parts`` lists them by shard of the mix: (shard, words). ``size_col`` holds each
+    document's words; ``shares`` lists every source once. Shards hold about
+    ``shard_words`` words, so their number follows the corpus.
     """
-    spark = docs.sparkSession
-    shards = max(1, -(-sum(s.size for s in shares) // shard_words))
-    schema = "source_ string, rank_ int, source_size_ long, target_ double, source_quota_ long"
-    table = [(s.source, i, s.size, s.target, q) for i, (s, q) in enumerate(zip(shares, word_quotas(shares, max_repeats), strict=True))]
+    spark, block = docs.sparkSession, block_words(shares)
+    buckets = max(1, -(-sum(s.size for s in shares) // shard_words))
+    quotas = shard_quotas(spark, shares, shard_words)
+    schema = "source_ string, rank int, source_size_ long, target_ double, step long"
+    table = [(s.source, i, s.size, s.target, max(block, int(s.target / buckets))) for i, s in enumerate(shares)]
     columns = docs.columns
     order = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{size_col}`"))
     rows = docs.select(
@@ -125,24 +167,30 @@ def mix_sources(
         F.col(f"`{source_col}`").alias("source"),
         F.col(f"`{size_col}`").alias("words"),
         order.alias("order"),
-    ).withColumn("shard", F.pmod("order", F.lit(shards)).cast("int"))
+    ).withColumn("bucket", F.pmod("order", F.lit(buckets)).cast("int"))
     # one row per source that the caller lists, so this side is as small as the list
     known = F.broadcast(spark.createDataFrame(table, T._parse_datatype_string(schema)))
     rows = rows.join(known, F.col("source").eqNullSafe(F.col("source_")))
-    cells = rows.groupBy("shard", "rank_").agg(
+    cells = rows.groupBy("bucket", "rank").agg(
         F.sum("words").alias("cell_words"),
-        F.first("source_size_").alias("source_size"),
-        F.first("source_quota_").alias("source_quota"),
+        *[F.first(c).alias(c.rstrip("_")) for c in ("source_size_", "step")],
     )
-    quotas = _shard_quotas(cells)
-    front = Window.partitionBy("shard", "rank_").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("before", F.coalesce(F.sum("words").over(front), F.lit(0))).join(quotas, ["shard", "rank_"])
-    quota = F.least(F.col("quota"), max_repeats * F.col("cell_words"))
-    cell = F.greatest(F.col("cell_words"), F.lit(1))
-    rounds = F.floor(quota / cell)
-    rest = quota - rounds * F.col("cell_words")
-    taken = rounds * F.col("words") + F.greatest(F.lit(0), F.least(F.col("words"), rest - F.col("before")))
-    added = {"source_size": F.col("source_size_"), "target": F.col("target_"), "taken": taken.cast("long")}
+    stretches = _stretches(cells, quotas, block, max_repeats)
+    front = Window.partitionBy("bucket", "rank").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("before", F.coalesce(F.sum("words").over(front), F.lit(0))).join(stretches, ["bucket", "rank"], "left")
+
+    def part(stretch: Column) -> Column:
+        inside = F.least(stretch["high"], F.col("before") + F.col("words")) - F.greatest(stretch["low"], F.col("before"))
+        return F.struct(stretch["shard"].alias("shard"), inside.alias("words"))
+
+    parts = F.filter(F.transform(F.coalesce("stretches", F.array()), part), lambda p: p["words"] > 0)
+    placed = placed.withColumn("parts_", parts)
+    added = {
+        "source_size": F.col("source_size_"),
+        "target": F.col("target_"),
+        "taken": F.aggregate("parts_", F.lit(0).cast("long"), lambda total, p: total + p["words"]),
+        "parts": F.col("parts_"),
+    }
     return placed.select(
         *[F.col("doc")[c].alias(c) for c in columns if c not in added], *[c.alias(name) for name, c in added.items()]
     )

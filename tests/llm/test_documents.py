@@ -223,6 +223,32 @@ def test_small_sources_meet_their_target_over_many_shards(spark):
     assert sum(r.taken for r in mixed if r.source == "large") == 15600
 
 
+def test_shards_take_the_next_blocks_of_one_apportionment(spark):
+    shares = [mixing.SourceShare("a", 9000, 5000.0), mixing.SourceShare("b", 900, 2600.0), mixing.SourceShare(None, 4000, 6200.0)]
+    block, votes = mixing.block_words(shares), [s.target for s in shares]
+    quotas = mixing.shard_quotas(spark, shares, shard_words=1000).collect()
+    won, order = [0, 0, 0], []
+    for _ in range(round(sum(votes) / block)):
+        best = max(range(3), key=lambda i: (votes[i] / (2 * won[i] + 1), -i))
+        won[best] += 1
+        order.append(best)
+    per_shard = 1000 // block
+    for shard in range(-(-len(order) // per_shard)):
+        own = {r["rank"]: r.blocks for r in quotas if r.shard == shard}
+        assert own == Counter(order[shard * per_shard : (shard + 1) * per_shard])
+
+    docs = spark.createDataFrame(
+        [(i, s.source, 10) for s in shares for i in range(s.size // 10)], "doc_id long, source string, size long"
+    )
+    mixed = mixing.mix_sources(docs, shares, shard_words=1000).collect()
+    words = Counter()
+    for r in mixed:
+        assert r.taken == sum(p.words for p in r.parts)
+        for p in r.parts:
+            words[p.shard, r.source] += p.words
+    assert words == {(r.shard, shares[r["rank"]].source): r.blocks * block for r in quotas}
+
+
 def test_sources_of_long_documents_stay_in_the_mix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "mix_sources", partial(mixing.mix_sources, shard_words=200))
     counts = {"a": 100, "b": 60, "c": 80}  # the mix takes 0.4 of the words of a
