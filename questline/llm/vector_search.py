@@ -4,26 +4,29 @@ Follows the design of SPANN (Chen et al., 2021). A bounded sample of the vectors
 halved again and again, at the median, until the pieces are small: their means are
 the centroids of lists of about equal length. Every vector joins the list of its
 nearest centroid, and a vector near a boundary also joins the neighbouring lists.
-The centroids, at most ``MAX_LISTS``, stay in memory, and every vector is compared
-with all of them: a walk along a neighbour graph can end in the wrong cluster. A
-query reads the lists whose centroid is at most ``SEARCH_RATIO`` times as far as
-the nearest, and at least the ``SEARCH_LISTS`` nearest lists: in a tight cluster the
-ratio alone would stop at one or two. Where distances are flat it reads many.
 
-All vectors are indexed; only the centroids come from the sample. Lists are cut
-into blocks of vectors and of queries, so a vector that occurs very often or a
-list that many queries want is shared among tasks. Distances of the vectors found
-are exact.
+The centroids stay in memory, each linked to its nearest others. A search walks along
+these links from many centroids at once, one for each upper branch of the halving, so
+that it cannot get stuck in a wrong cluster. It ends when no link leads to a centroid
+nearer than those it holds. A query then reads the lists whose centroid is at most
+``SEARCH_RATIO`` times as far as the nearest, between ``SEARCH_LISTS`` and
+``SEARCH_WIDTH`` of them: in a tight cluster the ratio alone would stop at one or two.
+
+All vectors are indexed; only the centroids come from the sample. Their number follows
+the data until the sample reaches ``SAMPLE_VALUES`` numbers; from there on the lists
+grow longer. Lists are cut into blocks of vectors and of queries, so a vector that
+occurs very often or a list that many queries want is shared among tasks. Distances of
+the vectors found are exact.
 
 Defined cases: vectors that are NULL, empty, zero, or hold NULL or non-finite
-components take no part; equal distances go to the smaller id; rows with the
-query's own id are not its neighbours; a query gets fewer rows only if fewer
-vectors exist. All vectors must have the same length.
+components take no part, nor do those that are not as long as most vectors; equal
+distances go to the smaller id; rows with the query's own id are not its neighbours; a
+query gets fewer rows only if fewer vectors exist.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,13 +37,17 @@ from questline.session import checkpoint_root
 from questline.sources.tables import read_table
 
 NEIGHBOURS = 10
-LIST_LENGTH = 400
-MAX_LISTS = 4096
-SAMPLE_PER_LIST = 64
+LIST_LENGTH = 100
+SAMPLE_PER_LIST = 16
+SAMPLE_VALUES = 32_000_000
 COPIES = 4
 BOUNDARY_RATIO = 1.15
-SEARCH_RATIO = 1.15
-SEARCH_LISTS = 32
+SEARCH_RATIO = 1.14
+SEARCH_LISTS = 12
+SEARCH_WIDTH = 192
+INDEX_WIDTH = 16
+LINKS = 16
+STARTS = 64
 VECTORS_AT_ONCE = 256
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 2048
@@ -72,23 +79,64 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return np.array(pieces)
 
 
-def near_lists(centroids: np.ndarray, vectors: np.ndarray, ratio: float, least: int = 1, most: int | None = None) -> Iterator[np.ndarray]:
+class CentroidGraph:
+    """Centroids, each linked to its nearest others."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.centroids = centroids
+        self.length = np.square(centroids).sum(axis=1)
+        # neighbours in the list of pieces are neighbours in the tree, so even steps reach every upper branch
+        self.starts = np.unique(np.linspace(0, len(centroids) - 1, STARTS).astype(np.int64))
+        degree = min(LINKS, len(centroids) - 1)
+        self.links = np.zeros((len(centroids), degree), dtype=np.int64)
+        for i in range(0, len(centroids), VECTORS_AT_ONCE) if degree else ():
+            part = np.arange(i, min(i + VECTORS_AT_ONCE, len(centroids)))
+            squares = self.length - 2 * (centroids[part] @ centroids.T)
+            squares[np.arange(len(part)), part] = np.inf
+            self.links[part] = np.argpartition(squares, degree - 1, axis=1)[:, :degree]
+
+    def walk(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """(centroids, squared distances) of about the ``width`` nearest for each vector, nearest first.
+
+        Places without a centroid have an infinite distance.
+        """
+        own = np.square(vectors).sum(axis=1)[:, None]
+        held = np.repeat(self.starts[None, :], len(vectors), axis=0)
+        squares = np.maximum(0, self.length[self.starts] - 2 * (vectors @ self.centroids[self.starts].T) + own)
+        followed = np.zeros(held.shape, dtype=bool)
+        while True:
+            order = np.argsort(squares, axis=1, kind="stable")[:, :width]
+            held, squares, followed = (np.take_along_axis(a, order, axis=1) for a in (held, squares, followed))
+            waiting = ~followed & np.isfinite(squares)
+            if not self.links.shape[1] or not waiting.any():
+                return held, squares
+            following = np.argsort(~waiting, axis=1, kind="stable")[:, : max(2, width // 8)]
+            active = np.take_along_axis(waiting, following, axis=1)
+            np.put_along_axis(followed, following, True, axis=1)
+            reached = self.links[np.take_along_axis(held, following, axis=1)].reshape(len(vectors), -1)
+            products = np.matmul(self.centroids[reached], vectors[:, :, None])[:, :, 0]
+            found = np.maximum(0, self.length[reached] - 2 * products + own)
+            found[~np.repeat(active, self.links.shape[1], axis=1)] = np.inf
+            held, squares = np.hstack([held, reached]), np.hstack([squares, found])
+            followed = np.hstack([followed, np.zeros(reached.shape, dtype=bool)])
+            # of a centroid reached twice, keep the one held before
+            order = np.lexsort((~followed, ~np.isfinite(squares), held), axis=1)
+            held, squares, followed = (np.take_along_axis(a, order, axis=1) for a in (held, squares, followed))
+            squares[:, 1:][held[:, 1:] == held[:, :-1]] = np.inf
+
+
+def near_lists(graph: CentroidGraph, vectors: np.ndarray, ratio: float, least: int, most: int, width: int) -> Iterator[np.ndarray]:
     """For each vector the lists within ``ratio`` times the nearest centroid's distance, nearest first.
 
     It gets the ``least`` nearest lists even if they are farther, and never more than ``most``.
     """
-    length = np.square(centroids).sum(axis=1)
     for part in (vectors[i : i + VECTORS_AT_ONCE] for i in range(0, len(vectors), VECTORS_AT_ONCE)):
-        own = np.square(part).sum(axis=1)
-        squares = np.maximum(0, length - 2 * (part @ centroids.T) + own[:, None])
-        limits = ratio * ratio * squares.min(axis=1) + 1e-12 * (length.max() + own)  # rounding separates no equal centroids
-        if 1 < least <= len(centroids):
-            limits = np.maximum(limits, np.partition(squares, least - 1, axis=1)[:, least - 1])
-        if most and most < len(centroids):
-            limits = np.minimum(limits, np.partition(squares, most - 1, axis=1)[:, most - 1])
-        for row, limit in zip(squares, limits, strict=True):
-            near = np.flatnonzero(row <= limit)
-            yield near[np.argsort(row[near], kind="stable")][:most]
+        held, squares = graph.walk(part, width)
+        limits = ratio * ratio * squares[:, :1] + 1e-12 * (1 + np.square(part).sum(axis=1)[:, None])
+        wanted = (squares <= limits) | (np.arange(squares.shape[1]) < least)
+        wanted &= np.isfinite(squares)
+        for row, keep in zip(held, wanted, strict=True):
+            yield row[keep][:most]
 
 
 def nearest_in_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -112,20 +160,23 @@ def nearest_in_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd
     return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def _listed(rows: DataFrame, centroids, ratio: float, least: int = 1, most: int | None = None, sizes=None, enough: int = 0) -> DataFrame:
-    """(list, id, vector) for every list that a vector belongs to or searches."""
+def _listed(rows: DataFrame, choose: Callable[[np.ndarray], Iterator[np.ndarray]]) -> DataFrame:
+    """(list, id, vector) for every list that ``choose`` names for a vector."""
 
     @F.pandas_udf("array<int>")
     def lists(column: pd.Series) -> pd.Series:
-        vectors = np.stack(column).astype(np.float64) if len(column) else np.zeros((0, centroids.value.shape[1]))
-        chosen = near_lists(centroids.value, vectors, ratio, least, most)
-        if sizes is not None:
-            chosen = (near if sizes.value[near].sum() >= enough else np.arange(len(sizes.value)) for near in chosen)
-        return pd.Series(list(chosen), dtype=object)
+        return pd.Series(list(choose(np.stack(column).astype(np.float64))) if len(column) else [], dtype=object)
 
     return rows.select(F.explode(lists("vector")).alias("list"), "id", "vector")
 
 
+def _usual_length(rows: DataFrame) -> tuple[int, int]:
+    """The most frequent length of vectors and how many have it."""
+    lengths = rows.groupBy(F.size("vector").alias("length")).count()
+    first = lengths.orderBy(F.desc("count"), "length").first()
+    return (first["length"], first["count"]) if first else (0, 0)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = NEIGHBOURS
 ) -> DataFrame:
@@ -140,37 +191,43 @@ def nearest_neighbours(
         side.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).filter(usable(F.col("vector")))
         for side in (vectors, queries)
     )
-    total = rows.count()
-    lists = min(MAX_LISTS, -(-total // LIST_LENGTH))
+    length, total = _usual_length(rows)
+    if not total:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows, wanted = (side.filter(F.size("vector") == length) for side in (rows, wanted))
+    lists = min(-(-total // LIST_LENGTH), max(1, SAMPLE_VALUES // length // SAMPLE_PER_LIST))
     ticket = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = rows.filter(ticket <= lists * SAMPLE_PER_LIST / max(1, total)).orderBy("id").select("vector").toPandas()
+    sample = rows.filter(ticket <= lists * SAMPLE_PER_LIST / total).orderBy("id").select("vector").toPandas()
     if not len(sample):
         sample = rows.limit(1).select("vector").toPandas()
-    if not len(sample):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     context = spark.sparkContext
-    centroids = context.broadcast(balanced_centroids(np.stack(sample["vector"]).astype(np.float64), lists))
-    n_lists = len(centroids.value)
+    graph = context.broadcast(CentroidGraph(balanced_centroids(np.stack(sample["vector"]).astype(np.float64), lists)))
+    n_lists = len(graph.value.centroids)
 
-    postings = _listed(rows, centroids, BOUNDARY_RATIO, most=COPIES).checkpoint(eager=True)
+    postings = _listed(rows, lambda x: near_lists(graph.value, x, BOUNDARY_RATIO, 1, COPIES, INDEX_WIDTH)).checkpoint(eager=True)
     sizes = np.zeros(n_lists, dtype=np.int64)
-    for r in postings.groupBy("list").count().collect():  # one row per list, MAX_LISTS at most
+    for r in postings.groupBy("list").count().collect():  # one row per list
         sizes[r["list"]] = r["count"]
-    searched = _listed(
-        wanted, centroids, SEARCH_RATIO, SEARCH_LISTS, sizes=context.broadcast(sizes), enough=(k + 1) * COPIES
-    ).checkpoint(eager=True)
-    asked = {r["list"]: r["count"] for r in searched.groupBy("list").count().collect()}
+    shared_sizes = context.broadcast(sizes)
+
+    def searched_lists(x: np.ndarray) -> Iterator[np.ndarray]:
+        for near in near_lists(graph.value, x, SEARCH_RATIO, SEARCH_LISTS, SEARCH_WIDTH, SEARCH_WIDTH):
+            enough = shared_sizes.value[near].sum() >= (k + 1) * COPIES
+            yield near if enough else np.arange(n_lists)
 
-    def blocks(counts, size: int) -> Column:
-        return F.get(F.array(*[F.lit(max(1, -(-int(counts[i]) // size))) for i in range(n_lists)]), F.col("list"))
+    searched = _listed(wanted, searched_lists).checkpoint(eager=True)
+    asked = np.zeros(n_lists, dtype=np.int64)
+    for r in searched.groupBy("list").count().collect():
+        asked[r["list"]] = r["count"]
+    blocks = pd.DataFrame({"list": np.arange(n_lists), "vbs": -(-sizes // BLOCK_VECTORS), "qbs": -(-asked // BLOCK_QUERIES)})
+    read = F.broadcast(spark.createDataFrame(blocks[(sizes > 0) & (asked > 0)], "list int, vbs int, qbs int"))  # one row per list
 
-    vector_blocks, query_blocks = blocks(sizes, BLOCK_VECTORS), blocks([asked.get(i, 0) for i in range(n_lists)], BLOCK_QUERIES)
     spread = F.xxhash64("id")
-    left = postings.select(
-        "list", F.pmod(spread, vector_blocks).cast("int").alias("vb"), F.explode(F.sequence(F.lit(0), query_blocks - 1)).alias("qb"), "id", "vector"
+    left = postings.join(read, "list").select(
+        "list", F.pmod(spread, "vbs").cast("int").alias("vb"), F.explode(F.expr("sequence(0, qbs - 1)")).alias("qb"), "id", "vector"
     )
-    right = searched.select(
-        "list", F.explode(F.sequence(F.lit(0), vector_blocks - 1)).alias("vb"), F.pmod(spread, query_blocks).cast("int").alias("qb"), "id", "vector"
+    right = searched.join(read, "list").select(
+        "list", F.explode(F.expr("sequence(0, vbs - 1)")).alias("vb"), F.pmod(spread, "qbs").cast("int").alias("qb"), "id", "vector"
     )
     found = (
         left.groupBy("list", "vb", "qb")

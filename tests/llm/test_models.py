@@ -109,6 +109,7 @@ def test_vector_search_recall_ties_and_odd_rows(spark):
     x[1000:2000] = x[7]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     rows += [(5000, None), (5100, []), (5200, [0.0] * 16), (5300, [float("nan")] * 16), (5400, [None] * 16), (5500, [float("inf")] * 16)]
+    rows += [(5600, [1.0] * 3)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0")).collect()
     hits = total = 0
@@ -139,6 +140,20 @@ def test_vector_search_finds_the_right_cluster_among_many_lists(spark, monkeypat
     assert len(truth & {(r.query_id, r.vec_id) for r in found}) >= 0.97 * len(truth)
 
 
+def test_graph_walk_finds_the_nearest_of_many_centroids():
+    rng = np.random.default_rng(6)
+    centres = 4 * rng.normal(size=(12, 10))
+    x = centres[rng.integers(0, 12, 24000)] + rng.normal(size=(24000, 10)) * np.where(np.arange(10) < 4, 1, 0.1)
+    graph = vector_search.CentroidGraph(vector_search.balanced_centroids(x, 1500))
+    assert len(graph.centroids) > 1000
+    asked = x[::60]
+    nearest = np.square(asked[:, None, :] - graph.centroids[None, :, :]).sum(axis=2).argmin(axis=1)
+    found = list(vector_search.near_lists(graph, asked, 1.15, 12, 192, 192))
+    assert np.mean([lists[0] == best for lists, best in zip(found, nearest, strict=True)]) > 0.98
+    assert max(map(len, found)) <= 192
+    assert all(len(set(lists)) == len(lists) for lists in found)
+
+
 def test_few_vectors_are_all_neighbours(spark):
     vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<float>")
     found = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
