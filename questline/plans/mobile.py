@@ -324,11 +324,16 @@ def _registry_rest() -> list[str]:
     return [c for c in REGISTRY_OUTPUT if c not in ("game_code", "user_id", "event_time")]
 
 
+def touch_order() -> list[Column]:
+    """Best touch of a day first: a known source, then the earliest event, then the remaining columns."""
+    unknown = (F.col("media_source") == F.lit("unknown")).cast("int")
+    return [unknown.asc(), F.col("event_time").asc_nulls_first(), *ascending(_registry_rest())]
+
+
 def daily_touches(inapp: DataFrame, places: DataFrame) -> DataFrame:
     """Each player's best touch of each export day, with the day as ``loaded_day``: what a daily merge adds."""
     touches = registry_touches(inapp, places)
-    order = [F.col("priority").asc(), F.col("event_time").asc_nulls_first(), *ascending(_registry_rest())]
-    days = first_per_key(touches, ["game_code", "user_id", "export_date"], order)
+    days = first_per_key(touches, ["game_code", "user_id", "export_date"], touch_order())
     return days.select(*REGISTRY_OUTPUT, F.col("export_date").alias(LOADED_DAY))
 
 

@@ -9,7 +9,9 @@ staging jobs. Payload fields are top-level keys of ``event_value``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline import config
@@ -96,12 +98,16 @@ def web_registry_touches(web: DataFrame, games: DataFrame) -> DataFrame:
     return stage_web_events(web, games, config.WEB_REGISTRATION, REGISTRY_FIELDS)
 
 
+def touch_order(columns: Sequence[str]) -> list[Column]:
+    """Earliest touch first, by its time to the second, then by the remaining ``columns``."""
+    rest = [c for c in columns if c not in ("game_code", "user_id")]
+    return [F.substring("event_time", 1, 19).asc_nulls_first(), *ascending(rest)]
+
+
 def daily_touches(web: DataFrame, games: DataFrame) -> DataFrame:
     """Each web player's earliest row of each feed day, with the day as ``loaded_day``: what a daily merge adds."""
     touches = web_registry_touches(web, games)
-    rest = [c for c in touches.columns if c not in ("game_code", "user_id")]
-    order = [F.substring("event_time", 1, 19).asc_nulls_first(), *ascending(rest)]
-    return first_per_key(touches, ["game_code", "user_id", "dt"], order).withColumn(LOADED_DAY, F.col("dt"))
+    return first_per_key(touches, ["game_code", "user_id", "dt"], touch_order(touches.columns)).withColumn(LOADED_DAY, F.col("dt"))
 
 
 def web_registrations(web: DataFrame, games: DataFrame) -> DataFrame:
