@@ -19,7 +19,11 @@ kinds every document scores 0.5.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from io import BytesIO
+from itertools import islice
 from math import exp, log
 
 import numpy as np
@@ -35,6 +39,7 @@ SAMPLE_PER_LABEL = 3000
 SAMPLE_CHARS = 30_000_000
 TRAINING_STEPS = 200
 TRAINING_LINES = 64
+LINES_AT_ONCE = 4096
 RIDGE = 1e-4
 GOOD = 0.5
 FOLDS, HELD_OUT = 3, 1
@@ -79,14 +84,24 @@ def line_shape(line: bytes) -> list[float]:
     ]
 
 
+def line_blocks(text: bytes | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(lines x features, line lengths) of ``LINES_AT_ONCE`` lines at a time; a line sees its own shape and both neighbours'."""
+    lines = ((line_shape(line[:-1]), float(len(line))) for line in BytesIO((text or b"") + b"\n"))
+    block, before = list(islice(lines, LINES_AT_ONCE)), None
+    while block:
+        following = list(islice(lines, LINES_AT_ONCE))
+        own = np.array([shape for shape, _ in block])
+        edge = np.zeros(own.shape[1])
+        before = np.vstack([edge if before is None else before, own[:-1]])
+        after = np.vstack([own[1:], following[0][0] if following else edge])
+        yield np.hstack([np.ones((len(own), 1)), own, own * own, before, after]), np.array([size for _, size in block])
+        block, before = following, own[-1]
+
+
 def line_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """(lines x features, line lengths); a line sees its own shape and both neighbours'."""
-    lines = (text or b"").split(b"\n")
-    own = np.array([line_shape(line) for line in lines])
-    edge = np.zeros((1, own.shape[1]))
-    before, after = np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge])
-    size = np.array([len(line) + 1.0 for line in lines])
-    return np.hstack([np.ones((len(lines), 1)), own, own * own, before, after]), size
+    """(lines x features, line lengths) of all lines of a text."""
+    features, sizes = zip(*line_blocks(text), strict=True)
+    return np.vstack(features), np.concatenate(sizes)
 
 
 def message(odds: np.ndarray, agree: float) -> np.ndarray:
@@ -94,7 +109,7 @@ def message(odds: np.ndarray, agree: float) -> np.ndarray:
     return np.logaddexp(agree + odds, 0.0) - np.logaddexp(odds, agree)
 
 
-def good_line_odds(own: list[float], agree: float) -> list[float]:
+def good_line_odds(own: Sequence[float], agree: float) -> array:
     """Log odds that each line of one text is good given the whole text, by forward-backward."""
     gain, last = exp(agree), len(own) - 1
 
@@ -102,7 +117,7 @@ def good_line_odds(own: list[float], agree: float) -> list[float]:
         ratio = exp(min(max(odds, -30.0), 30.0))
         return log((gain * ratio + 1) / (ratio + gain))
 
-    total, told = list(own), 0.0
+    total, told = array("d", own), 0.0
     for i in range(1, last + 1):
         told = pass_on(own[i - 1] + told)
         total[i] += told
@@ -160,8 +175,11 @@ class LineField:
 
     def evidence(self, text: bytes | None) -> float:
         """Share of the text, by length, that lies in good lines."""
-        features, size = line_features(text)
-        odds = np.array(good_line_odds((features @ self.weights).tolist(), self.agree))
+        own, size = array("d"), array("d")
+        for features, lengths in line_blocks(text):
+            own.extend(features @ self.weights)
+            size.extend(lengths)
+        size, odds = np.array(size), np.array(good_line_odds(own, self.agree))
         return float(size @ sigmoid(odds) / size.sum())
 
     def score(self, text: bytes | None) -> float:
@@ -224,5 +242,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, unchanged."""
-    scored = score_documents(docs, learnable(labels), score="quality_score_")
-    return scored.filter(F.col("quality_score_") >= GOOD).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text")
+    return score_documents(rows, learnable(labels)).filter(F.col("score") >= GOOD).select("row.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -81,6 +82,21 @@ def test_line_marginals_match_enumeration():
     assert np.allclose(quality.good_line_odds(own, agree), np.log(mass[:, 1] / mass[:, 0]))
 
 
+def test_long_texts_are_scored_in_little_memory(monkeypatch):
+    field = quality.LineField(np.linspace(-1, 1, 53), 0.7)
+    text = b"\n".join([b"one Two 3", b"", b"### x", b"A longer line, with several plain words in it."] * 50) + b"\n"
+    whole = field.evidence(text)
+    monkeypatch.setattr(quality, "LINES_AT_ONCE", 7)
+    assert field.evidence(text) == pytest.approx(whole, abs=1e-12)
+    assert quality.line_features(text)[0].shape == (201, 53)
+    monkeypatch.undo()
+    tracemalloc.start()
+    field.evidence(b"ab 1\n" * 200_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_language_of_held_out_texts(spark, labelled):
     marks, docs = _frames(spark, labelled)
     found = {r.doc_id: r for r in language_id.identify_language(docs, marks).collect()}
