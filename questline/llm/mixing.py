@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from questline.session import checkpoint_root
 from questline.sources.tables import read_table
 
 MAX_REPEATS = 3
@@ -117,7 +118,7 @@ def shard_quotas(spark: SparkSession, shares: list[SourceShare], shard_words: in
     return spark.range(-(-total // per_shard)).mapInPandas(apportion, "shard long, rank int, first long, blocks long")
 
 
-def _stretches(cells: DataFrame, quotas: DataFrame, block: int, max_repeats: int) -> DataFrame:
+def _stretches(cells: DataFrame, quotas: DataFrame, steps: DataFrame, block: int, max_repeats: int) -> DataFrame:
     """(bucket, rank, stretches): which words of each cell go to which shards.
 
     A cell is the part of a source in one bucket of documents. Cells and quotas are both
@@ -129,7 +130,6 @@ def _stretches(cells: DataFrame, quotas: DataFrame, block: int, max_repeats: int
     laid = laid.withColumn("start", F.expr("round * source_size + upto - cell_words"))
     laid = laid.withColumn("stop", F.col("start") + F.col("cell_words")).filter("start < stop")
     laid = laid.withColumn("at", F.explode(F.expr("sequence(start div step, (stop - 1) div step)")))
-    steps = cells.groupBy("rank").agg(F.first("step").alias("width"))
     wanted = quotas.select("shard", "rank", (F.col("first") * block).alias("q_start"), ((F.col("first") + F.col("blocks")) * block).alias("q_stop"))
     wanted = wanted.join(steps, "rank").withColumn("at", F.explode(F.expr("sequence(q_start div width, (q_stop - 1) div width)")))
     low, high = F.greatest("start", "q_start"), F.least("stop", "q_stop")
@@ -175,7 +175,8 @@ def mix_sources(
         F.sum("words").alias("cell_words"),
         *[F.first(c).alias(c.rstrip("_")) for c in ("source_size_", "step")],
     )
-    stretches = _stretches(cells, quotas, block, max_repeats)
+    steps = known.select("rank", F.col("step").alias("width"))
+    stretches = _stretches(cells, quotas, steps, block, max_repeats)
     front = Window.partitionBy("bucket", "rank").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("words").over(front), F.lit(0))).join(stretches, ["bucket", "rank"], "left")
 
@@ -208,6 +209,8 @@ def source_shares(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_re
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighing 1, 2 and 3 in turn, takes from each document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    checkpoint_root(spark)
+    docs = docs.checkpoint(eager=True)  # texts are read and counted once
     return mix_sources(docs, source_shares(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
