@@ -95,4 +95,4 @@ def merge_registry_table(spark: SparkSession, path: str, touches: DataFrame, log
     if stored is None:
         overwrite_partitions(rows, path, PARTITIONS)
     else:
-        replace_rows(spark, path, rows, rows, PLAYER, PARTITIONS)
+        replace_rows(spark, path, rows, rows, PLAYER, PARTITIONS, stored)

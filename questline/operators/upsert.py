@@ -145,16 +145,18 @@ def replace_rows(
     gone: DataFrame,
     by: Sequence[str],
     partition_by: Sequence[str],
+    stored: DataFrame | None = None,
 ) -> None:
     """Drop the stored rows that match ``gone`` on the columns ``by``, and add ``batch``.
 
     ``gone`` holds ``by`` and the partition columns; it covers the batch's partitions.
-    Both are read several times, so pass checkpointed rows.
+    Both are read several times, so pass checkpointed rows. A caller that has read the
+    table already passes it as ``stored``, which saves listing its folders again.
     """
     partitions = gone.select(*partition_by).distinct().collect()
     if not partitions:
         return
-    stored = read_table(spark, path, batch.schema)
+    stored = read_table(spark, path, batch.schema) if stored is None else stored
     if stored is None:
         overwrite_partitions(batch, path, partition_by)
         return
@@ -195,11 +197,26 @@ def keyed_upsert(
         overwrite_partitions(batch, path, partition_by)
         return
     checkpoint_root(spark)
-    batch = batch.checkpoint(eager=True)
+    upsert_unique(spark, path, batch.checkpoint(eager=True), key, partition_by, stored)
+
+
+def upsert_unique(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    partition_by: Sequence[str],
+    stored: DataFrame | None = None,
+) -> None:
+    """``keyed_upsert`` for checkpointed rows that have one row per key already."""
+    stored = read_table(spark, path, batch.schema) if stored is None else stored
+    if stored is None:
+        overwrite_partitions(batch, path, partition_by)
+        return
     partitions = batch.select(*partition_by).distinct().collect()
-    stored = stored.filter(in_partitions(partitions, partition_by))
-    changed = batch.join(stored, same_values(batch, stored, batch.columns), "left_anti").checkpoint(eager=True)
-    replace_rows(spark, path, changed, changed, key, partition_by)
+    touched = stored.filter(in_partitions(partitions, partition_by))
+    changed = batch.join(touched, same_values(batch, touched, batch.columns), "left_anti").checkpoint(eager=True)
+    replace_rows(spark, path, changed, changed, key, partition_by, stored)
 
 
 def window_start(run_date: date | str, days: int = config.REFRESH_WINDOW_DAYS) -> Column:

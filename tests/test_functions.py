@@ -64,6 +64,14 @@ def test_payload_parsed_once_without_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_a_filter_on_a_field_does_not_parse_again(spark):
+    rows = spark.createDataFrame([("android", '{"af_fid":"1"}')], "platform string, event_value string")
+    named = with_payload_fields(rows, ("user_id",), F.col("platform")).filter(F.col("user_id") != "")
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("event_value" in line for line in filters)
+
+
 def test_carrier(spark):
     rows = spark.createDataFrame(
         [("VN MobiFone",), ("VN Other",), (None,), ("",), ("VN VINAPHONE",)], "carrier string"
