@@ -7,10 +7,10 @@ Arriving files are read with a file source and processed exactly once:
   commit log and the checkpoint make every input row land once, across
   restarts, in any order of arrival (late days included). Readers of the
   output folder see only committed files.
-* ``fact_login_stream`` upserts each micro-batch's logins by LogID into a login
-  copy, then recounts and upserts only the (account, game, OS, day) rows the
-  batch touched. Both steps are keyed upserts, so replaying a batch after a
-  failure changes nothing, and a LogID that arrives twice counts once.
+* ``fact_login_stream`` appends the logins of each micro-batch whose LogID is new
+  to a login copy, then recounts and upserts only the (account, game, OS, day)
+  rows the batch touched. A batch that comes again after a failure finds its
+  logins stored and changes nothing, and a LogID that arrives twice counts once.
 
 Every job runs with ``trigger(availableNow=True)`` by default: it processes
 what has arrived and stops, which suits a scheduled run; pass a processing-time
@@ -27,8 +27,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from questline import config
-from questline.operators.upsert import keyed_upsert, read_table
+from questline.operators.layout import rebalanced
+from questline.operators.upsert import in_partitions, keyed_upsert, read_table, same_values
 from questline.plans import marts, mobile, web
+from questline.session import checkpoint_root
 from questline.sources.operational import INGEST_DAY
 
 
@@ -90,13 +92,19 @@ FACT_LOGIN_SPEC = config.MARTS["fact_login"]
 
 def upsert_login_batch(spark: SparkSession, batch: DataFrame, logins_table: str, fact_table: str) -> None:
     """Fold one batch of raw logins into the login copy and the daily login fact."""
-    rows = batch.select("LogID", "AccountID", "GameCode", "OSType", "LoginDate").withColumn(
+    checkpoint_root(spark)
+    logins = batch.select("LogID", "AccountID", "GameCode", "OSType", "LoginDate").withColumn(
         INGEST_DAY, F.to_date("LoginDate")
     )
-    keyed_upsert(spark, logins_table, rows, ["LogID"], (INGEST_DAY,))
+    rows = logins.dropDuplicates(["LogID"]).checkpoint(eager=True)
+    of_days = in_partitions(rows.select(INGEST_DAY).distinct().collect(), (INGEST_DAY,))
+    new, stored = rows, read_table(spark, logins_table, rows.schema)
+    if stored is not None:
+        known = stored.filter(of_days).select("LogID")
+        new = rows.join(known, same_values(rows, known, ["LogID"]), "left_anti")
+    rebalanced(new, (INGEST_DAY,)).write.mode("append").partitionBy(INGEST_DAY).parquet(logins_table)
     touched = marts.unique_logins(rows).select(*FACT_LOGIN_SPEC.key).distinct()
-    touched_days = rows.select(INGEST_DAY).distinct()
-    stored = read_table(spark, logins_table).join(touched_days, INGEST_DAY, "left_semi")
+    stored = read_table(spark, logins_table, rows.schema).filter(of_days)
     recount = marts.fact_login(stored).join(touched, list(FACT_LOGIN_SPEC.key), "left_semi")
     keyed_upsert(spark, fact_table, recount, FACT_LOGIN_SPEC.key, FACT_LOGIN_SPEC.partition_by)
 
