@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from questline.operators.dedupe import first_per_key
 from questline.operators.registry import LOADED_DAY, PARTITIONS, PLAYER, UNKNOWN
-from questline.operators.upsert import bucket_digits, in_partitions, keyed_upsert, read_or_empty, read_table, with_key_bucket
+from questline.operators.upsert import bucket_digits, in_partitions, read_or_empty, read_table, upsert_unique, with_key_bucket
 from questline.session import checkpoint_root
 
 REGISTRY_COLUMNS = (*PLAYER, LOADED_DAY, "upgraded", "media_source", "campaign")
@@ -52,8 +52,8 @@ def merge_touches(spark: SparkSession, root: str, touches: DataFrame, order: Cal
     if stored is not None:
         known = stored.filter(in_partitions(partitions, PARTITIONS)).join(batch.select(*PLAYER).distinct(), list(PLAYER), "left_semi")
         batch = first_per_key(known.unionByName(batch), [*PLAYER, LOADED_DAY], order(columns)).checkpoint(eager=True)
-    keyed_upsert(spark, days, batch, [*PLAYER, LOADED_DAY], PARTITIONS)
-    keyed_upsert(spark, f"{root}/registry", registry_rows(batch), PLAYER, PARTITIONS)
+    upsert_unique(spark, days, batch, [*PLAYER, LOADED_DAY], PARTITIONS, stored)
+    upsert_unique(spark, f"{root}/registry", registry_rows(batch).checkpoint(eager=True), PLAYER, PARTITIONS)
 
 
 def player_registry_stream(
