@@ -4,8 +4,8 @@ Reports are read as text (no type inference, so ids keep leading zeros and
 values are never re-typed) or bound to a declared schema by position, in which
 case a cell that does not parse as its type becomes NULL and the row is kept.
 
-A multi-line CSV file cannot be split, so each file is one task; reports are
-read once at the edge and landed as Parquet, which every later job reads.
+A multi-line CSV file cannot be split, so each file is one task. Written reports
+therefore hold a bounded number of rows a file, however large the input's partitions are.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _SPARK_TYPES = {
     "date": T.DateType(),
 }
 
+# Rows of a written file at most: some 50 MB of event exports.
+FILE_ROWS = 50_000
+
 # A quoted empty cell ("") is read as this marker and turned back into '' below,
 # so that it stays apart from an unquoted empty cell, which means NULL.
 QUOTED_EMPTY = "\u0000"
@@ -80,7 +83,9 @@ def read_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: T.Str
     return _restore_empty_text(raw)
 
 
-def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_report_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", file_rows: int = FILE_ROWS
+) -> None:
     """Write header CSV that ``read_report_csv`` reads back cell for cell.
 
     Inner quotes are doubled, cells keep surrounding white space, NULL is an
@@ -96,6 +101,7 @@ def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", file_rows)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
