@@ -100,7 +100,9 @@ def connected_components(edges: DataFrame, group: str = "group", src: str = "src
     ``component`` is the smallest node (binary string order) of the node's
     connected component within its group.
     """
-    links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
+    checkpoint_root(edges.sparkSession)
+    # read by the rounds and for loops: without the checkpoint each would compute the edges anew
+    links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
     loops = links.filter(F.col("a") == F.col("b")).select("g", F.col("a").alias("node"), F.col("a").alias("label"))
     labels = (
         smallest_reachable(links).unionByName(loops.distinct()).groupBy("g", "node").agg(F.min("label").alias("label"))

@@ -109,6 +109,14 @@ def test_replaced_rows_may_empty_a_partition(spark):
     assert sorted(tuple(r) for r in read_table(spark, path, rows.schema).collect()) == [("g", "a", "2"), ("h", "a", "1")]
 
 
+def test_components_compute_their_edges_once(spark):
+    nodes = spark.range(6)
+    edges = nodes.select(F.lit("g").alias("group"), F.concat(F.lit("n"), "id").alias("src"), F.concat(F.lit("n"), F.col("id") % 3).alias("dst"))
+    found = connected_components(edges)
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.node, r.component, r.component_size) for r in found.collect()} == {(f"n{i}", f"n{i % 3}", 2) for i in range(6)}
+
+
 def test_fact_vip_level_example(spark):
     topups = spark.createDataFrame(
         [
