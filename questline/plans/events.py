@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from questline import config
 from questline.config import EventFamily
 from questline.functions import clean
-from questline.functions.payload import PAYLOAD_COLUMN, parse_payload, payload_field, top_level_field
+from questline.functions.payload import PAYLOAD_COLUMN, READ_PAYLOAD, parse_payload, top_level_field
 from questline.operators.steps import run_together
 from questline.operators.upsert import overwrite_partitions, read_or_empty, read_table
 from questline.plans import audits, mobile, web
@@ -76,8 +76,8 @@ def _tagged(rows: DataFrame, families: dict[str, EventFamily]) -> DataFrame:
     return rows.withColumn(TABLE, F.explode(F.array_compact(F.array(*names))))
 
 
-def _platform_field(payload: Column, name: str) -> Column:
-    return payload_field(payload, name, F.col("report_platform"))
+def _read_field(payload: Column, name: str) -> Column:
+    return payload[name]
 
 
 def _fields(readers: dict[str, dict[str, tuple]]) -> dict[str, Column]:
@@ -102,13 +102,13 @@ def _fields(readers: dict[str, dict[str, tuple]]) -> dict[str, Column]:
 def mobile_table_rows(inapp: DataFrame) -> DataFrame:
     """Rows of all mobile event tables, each tagged with its table, from one pass over the exports."""
     families = {name: table.family for name, table in MOBILE_TABLES.items()}
-    rows = _tagged(mobile.event_rows(inapp, families.values()), families)
+    rows = _tagged(mobile.with_read_payload(mobile.event_rows(inapp, families.values())), families)
     readers = {
-        name: {column: (_platform_field, column) for column in table.fields}
-        | {column: (top_level_field, key) for column, key in table.top_level.items()}
+        name: {column: (_read_field, column) for column in table.fields}
+        | {column: (_read_field, key) for column, key in table.top_level.items()}
         for name, table in MOBILE_TABLES.items()
     }
-    parsed = clean.fill_text(rows).withColumn(PAYLOAD_COLUMN, parse_payload(F.col("event_value")))
+    parsed = clean.fill_text(rows).withColumnRenamed(READ_PAYLOAD, PAYLOAD_COLUMN)
     return parsed.withColumns(_fields(readers)).drop(PAYLOAD_COLUMN, "report_platform")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from questline import config
 from questline.functions import clean
+from questline.functions.payload import READ_PAYLOAD
 from questline.operators import registry
 from questline.operators.steps import run_together
 from questline.operators.upsert import (
@@ -68,7 +69,11 @@ class DailyRun:
     def _landed(self, kind: str, source: DataFrame) -> DataFrame:
         day = self.day if self.first == self.day else None
         landed = landing.read_landed_kind(self.spark, self.wh.path("landing"), kind, export_date=day)
-        rows = source.limit(0) if landed is None else self._today(landed.select(*source.columns), "export_date")
+        if landed is None:
+            rows = source.limit(0)
+        else:
+            read = [c for c in landed.columns if c == READ_PAYLOAD]
+            rows = self._today(landed.select(*source.columns, *read), "export_date")
         return events.runnable_rows(rows, self.runnable)
 
     def _feed(self) -> DataFrame:
@@ -91,12 +96,16 @@ class DailyRun:
         return read_or_empty(self.spark, self.wh.path(name), source.schema)
 
     def land(self) -> None:
-        """Land the day's exports, feed, deliveries and operational rows."""
+        """Land the day's exports, feed, deliveries and operational rows.
+
+        In-app events land with their payload fields, which several steps of staging take.
+        """
         spark, t, wh = self.spark, self.tables, self.wh
+        inapp = mobile.with_read_payload(self._today(t.inapp_events, "export_date"))
         end = self.day + timedelta(days=1)
         run_together(
             [
-                lambda: landing.land_raw_report(self._today(t.inapp_events, "export_date"), wh.path("landing"), landing.IN_APP_EVENTS),
+                lambda: landing.land_raw_report(inapp, wh.path("landing"), landing.IN_APP_EVENTS),
                 lambda: landing.copy_feed_days(self._today(t.web_events, "dt"), wh.path("feed")),
                 lambda: landing.land_partner_reports(self._today(t.partner_reports, "delivery_date"), wh.path("partner_landing")),
                 lambda: operational.incremental_ingest(spark, t.login_log, wh.path("login_log"), ["LogID"], "LoginDate", self.first, end),

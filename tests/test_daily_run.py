@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from questline import config
+from questline.functions import clean
 from questline.operators.upsert import keyed_upsert, read_table, rebuild_game
 from questline.plans import audits, events, marts, mobile, partner, run, web
 from questline.session import new_run_path
@@ -111,6 +112,32 @@ def test_event_table_load_counts_every_day(spark, data_root):
     assert found == Counter({name: n for name, n in expected.items() if n})
 
 
+def test_staging_takes_payload_fields_that_were_read_at_landing(spark, data_root):
+    t, root = Tables(spark, f"{data_root}/sf0.001"), new_run_path(spark, "read-payloads")
+    # payloads made up for this test: malformed, not an object, and players and servers below nested text or objects
+    payloads = [
+        None, "", " \n{}", "[1]", '"text"', '{"af_fid": 1} more', '{"af_fid": null, "af_content": {"user_id": "7"}}',
+        '{"af_content": {"user_id": 7.0, "af_extra_data": "{\\"server_name\\": \\"s\\"}"}}', '{"af_content": true, "user_id": 3}',
+        '{"af_content": "{\\"user_id\\": 1e3, \\"mobile_carrier\\": \\"m\\"}", "af_ext": "{\\"login_method\\": \\"l\\"}"}',
+    ]
+    made = spark.createDataFrame([(p,) for p in payloads], "event_value string")
+    day = t.inapp_events.agg(F.min("export_date")).first()[0]
+    named = t.inapp_events.filter("event_name in ('af_login', 'af_registration')").limit(20).withColumn("export_date", F.lit(day))
+    inapp = named.drop("event_value").crossJoin(made).unionByName(named).localCheckpoint()
+    landing.land_raw_report(mobile.with_read_payload(inapp), root, landing.IN_APP_EVENTS)
+    landed = landing.read_landed_kind(spark, root, landing.IN_APP_EVENTS).drop("report_kind")
+    steps = {
+        "event tables": events.mobile_table_rows,
+        "registry": lambda rows: mobile.daily_touches(rows, t.places),
+        "quarantine": lambda rows: audits.split_quarantine(rows)[0],
+    }
+    plain = inapp.withColumn("traffic", clean.campaign_type(F.col("traffic")))
+    for name, step in steps.items():
+        staged, expected = step(landed), step(plain)
+        assert "parse_json" not in staged._jdf.queryExecution().optimizedPlan().toString().lower(), name
+        assert _rows(staged.select(*expected.columns)) == _rows(expected), name
+
+
 def test_refused_game_names_its_problem(spark):
     games = spark.createDataFrame(
         [("g", None, "1", 0, None, "b")], "game_code string, android_app_id string, ios_app_id string, is_web int, web_bundle_id string, feed_bucket string"
